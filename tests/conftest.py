@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import re
@@ -48,6 +49,10 @@ def run_duckdb(sql, tables_dir):
 
 
 def _norm(v, digits):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
