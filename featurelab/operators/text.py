@@ -57,7 +57,9 @@ def tf_idf(tf_rows: DataFrame, id_col: str, term_col: str, n_docs: int) -> DataF
     Document frequencies are counted per term with a pre-aggregated grouping and joined back with
     a shuffle join (the term table grows with the vocabulary, so it is not broadcast blindly).
     """
-    doc_freq = tf_rows.groupBy(term_col).agg(F.count(F.lit(1)).alias("_df"))
+    # counting the tf column keeps this branch's plan equal to the tf rows' own, so Spark reuses
+    # their shuffle instead of tokenising and exchanging the documents a second time
+    doc_freq = tf_rows.groupBy(term_col).agg(F.count_if(F.col("tf") > 0).alias("_df"))
     return tf_rows.join(doc_freq, term_col).select(
         id_col, term_col, (F.col("tf") * idf_weight(F.lit(float(n_docs)), F.col("_df"))).alias("tf_idf")
     )
@@ -85,7 +87,7 @@ def learn_vocabulary(tf_rows: DataFrame, term_col: str, vocab_size: int, min_df:
     (``vocab_size`` strings) reaches the driver.
     """
     min_docs = min_df if min_df >= 1.0 else min_df * n_docs
-    stats = tf_rows.groupBy(term_col).agg(F.count(F.lit(1)).alias("_df"), F.sum("tf").alias("_total"))
+    stats = tf_rows.groupBy(term_col).agg(F.count_if(F.col("tf") > 0).alias("_df"), F.sum("tf").alias("_total"))
     top = (
         stats.where(F.col("_df") >= F.lit(min_docs))
         .orderBy(F.col("_total").desc(), F.col(term_col).asc())

@@ -9,7 +9,7 @@ from featurelab.functions import text as T
 from featurelab.operators import embeddings as E
 from featurelab.operators import text as X
 from featurelab.plans.tables import read_table
-from featurelab.session import scratch_path
+from featurelab.session import scratch_path, spread
 from featurelab.sources import files
 
 HASH_BUCKETS = 20
@@ -23,7 +23,7 @@ EMBEDDING_SEED = 42
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "reviews").select("review_id", "text")
+    return spread(read_table(spark, tables_dir, "reviews").select("review_id", "text"))
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_base(spark: SparkSession) -> str:
@@ -44,6 +44,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_base(spark)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    A large table already arrives in many file splits and is returned unchanged; a small table
+    stored as one row group would otherwise run all CPU-heavy work (tokenising, parsing) in
+    one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def local_session(app: str = "featurelab", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library assumes: UTC, AQE, no UI."""
     return (
