@@ -76,6 +76,8 @@ def als_predict_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ratings predicted by factors fitted on the training part; unseen ids dropped."""
     labelled = _split(spark, tables_dir)
     model = _fit(labelled.where(F.col("split") == "train"))
+    # the split is a seeded function of the scan, so the test part recomputes identically
+    labelled.unpersist()
     test = labelled.where(F.col("split") == "test").select("user_id", "movie_id", "rating")
     return R.predict(model, test).select("user_id", "movie_id", "rating", "prediction")
 
