@@ -34,6 +34,12 @@ def ratings_ingest(spark: SparkSession, tables_dir: str, out_path: str | None =
     return good.select("feed_id", *feeds.RATING_COLUMNS)
 
 
+def rating_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines that do not parse, with the reason each failed: (feed_id, line, reason)."""
+    parsed = feeds.parse_rating_lines(read_table(spark, tables_dir, "rating_feed").select("feed_id", "line"))
+    return feeds.quarantined(parsed)
+
+
 def ratings_feed_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """The ratings history merged with the parsed feed, latest rating per (user, movie), as one snapshot."""
     parsed = feeds.parse_rating_lines(read_table(spark, tables_dir, "rating_feed").select("feed_id", "line"))
@@ -175,6 +181,17 @@ WITH parts AS (
 
 RATINGS_INGEST_SQL = _FEED_PARSE_CTE + "\nSELECT feed_id, user_id, movie_id, rating, ts FROM good"
 
+FEED_QUARANTINE_SQL = _FEED_PARSE_CTE + """
+SELECT t.feed_id, f.line,
+    CASE WHEN f.line = '' THEN 'empty line'
+         WHEN t.n NOT IN (3, 4) THEN 'expected 3 or 4 fields separated by ::'
+         WHEN t.user_id IS NULL THEN 'user id is not a 32-bit integer'
+         WHEN t.movie_id IS NULL THEN 'movie id is not a 32-bit integer'
+         WHEN t.rating IS NULL OR isinf(t.rating) OR isnan(t.rating) THEN 'rating is not a finite decimal number'
+         ELSE 'timestamp is not a 64-bit integer' END AS reason
+FROM typed t JOIN rating_feed f USING (feed_id)
+WHERE t.feed_id NOT IN (SELECT feed_id FROM good)"""
+
 RATINGS_UPSERT_SQL = _FEED_PARSE_CTE + """,
 both_sources AS (
     SELECT user_id, movie_id, rating, ts, 0 AS src, CAST(NULL AS BIGINT) AS fid FROM ratings

@@ -11,6 +11,7 @@ from tests.conftest import assert_matches_sql, rows_of
         (P.profile_json_parse, P.PROFILE_PARSE_SQL),
         (P.json_to_parquet_teen_names, P.JSON_TEEN_NAMES_SQL),
         (P.profile_upsert, P.PROFILE_UPSERT_SQL),
+        (P.profile_json_quarantine, P.PROFILE_QUARANTINE_SQL),
         (P.people_csv_roundtrip, P.PEOPLE_CSV_SQL),
         (P.people_parquet_select_export, P.PEOPLE_NAMES_SQL),
         (P.people_partitioned_by_color, P.PEOPLE_ROUNDTRIP_SQL),
