@@ -17,15 +17,15 @@ def train_word_vectors(
     max_iter: int = 1,
     min_count: int = 0,
     seed: int = 42,
-    num_partitions: int | None = None,
+    num_partitions: int = 1,
 ) -> Word2VecModel:
     """Fit skip-gram vectors with Spark's Word2Vec, one sentence per row.
 
-    ``num_partitions`` defaults to the session's default parallelism so training is spread over
-    tasks; the same seed and input layout give the same vectors.
+    Vocabulary counting is distributed; the gradient passes run in ``num_partitions`` tasks. With
+    one (the default) the same seed and input layout give the same vectors. More partitions train
+    faster, but Spark's trainer lets concurrent tasks of an executor update one shared weight
+    array, so vectors then differ from run to run.
     """
-    spark = sentences.sparkSession
-    parts = num_partitions or max(1, spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(
         vectorSize=vector_size,
         windowSize=window_size,
@@ -33,7 +33,7 @@ def train_word_vectors(
         maxIter=max_iter,
         minCount=min_count,
         seed=seed,
-        numPartitions=parts,
+        numPartitions=num_partitions,
         inputCol=tokens_col,
         outputCol="_doc_vector",
     )

@@ -89,9 +89,10 @@ def word_count_lines(spark: SparkSession, tables_dir: str, out_path: str | None
 
 
 def _review_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _reviews(spark, tables_dir).where(F.col("text").isNotNull()).select(
-        "review_id", T.terms(F.col("text")).alias("terms")
-    )
+    # Read in file-split order (no round-robin spread): Word2Vec deals sentences to its training
+    # partitions by their order, so a repeatable input layout gives repeatable vectors.
+    reviews = read_table(spark, tables_dir, "reviews").select("review_id", "text")
+    return reviews.where(F.col("text").isNotNull()).select("review_id", T.terms(F.col("text")).alias("terms"))
 
 
 def word_embeddings_train(spark: SparkSession, tables_dir: str) -> DataFrame:
