@@ -69,5 +69,9 @@ def score_text(model: PipelineModel, df: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def save_model(model, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model, path: str, overwrite: bool = False) -> None:
+    """Save a model or pipeline folder; replacing an existing folder only when ``overwrite`` is asked."""
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)

@@ -65,34 +65,49 @@ def _unlabelled(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("label").isNull() & F.col("text").isNotNull())
 
 
-def train_sentiment_model(spark: SparkSession, tables_dir: str, model_dir: str, definition_dir: str) -> PipelineModel:
-    """Fit the three-stage sentiment pipeline on labelled reviews; save it and its definition."""
+def train_sentiment_model(
+    spark: SparkSession, tables_dir: str, model_dir: str, definition_dir: str, overwrite: bool = False
+) -> PipelineModel:
+    """Fit the three-stage sentiment pipeline on labelled reviews; save it and its definition.
+
+    With ``overwrite`` existing folders are replaced; otherwise an existing folder is an error.
+    """
     pipeline = C.text_classifier()
-    C.save_model(pipeline, definition_dir)
+    C.save_model(pipeline, definition_dir, overwrite)
     model = pipeline.fit(_labelled(_reviews(spark, tables_dir)))
-    C.save_model(model, model_dir)
+    C.save_model(model, model_dir, overwrite)
     return model
 
 
-def text_classifier_train_score(spark: SparkSession, tables_dir: str, model_dir: str | None = None, definition_dir: str | None = None) -> DataFrame:
-    """Sentiment pipeline trained on labelled reviews, scoring the unlabelled ones."""
+def text_classifier_train_score(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, definition_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Sentiment pipeline trained on labelled reviews, scoring the unlabelled ones.
+
+    The fitted model and the unfitted definition are saved as folders (new scratch folders
+    unless given; given ones are replaced when ``overwrite`` is asked).
+    """
     model = train_sentiment_model(
-        spark, tables_dir, model_dir or scratch_path(spark, "sentiment-model"), definition_dir or scratch_path(spark, "sentiment-definition")
+        spark,
+        tables_dir,
+        model_dir or scratch_path(spark, "sentiment-model"),
+        definition_dir or scratch_path(spark, "sentiment-definition"),
+        overwrite,
     )
     return C.score_text(model, _unlabelled(_reviews(spark, tables_dir)), "review_id")
 
 
-def text_model_save_score(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def text_model_save_score(spark: SparkSession, tables_dir: str, model_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Unlabelled reviews scored by the sentiment model after saving it and loading it back."""
     path = model_dir or scratch_path(spark, "sentiment-model")
-    train_sentiment_model(spark, tables_dir, path, scratch_path(spark, "sentiment-definition"))
+    train_sentiment_model(spark, tables_dir, path, scratch_path(spark, "sentiment-definition"), overwrite)
     return C.score_text(PipelineModel.load(path), _unlabelled(_reviews(spark, tables_dir)), "review_id")
 
 
-def text_definition_retrain(spark: SparkSession, tables_dir: str, definition_dir: str | None = None) -> DataFrame:
+def text_definition_retrain(spark: SparkSession, tables_dir: str, definition_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """The saved unfitted definition, loaded back, fitted on 2025 reviews; scores 2025's unlabelled ones."""
     path = definition_dir or scratch_path(spark, "sentiment-definition")
-    C.save_model(C.text_classifier(), path)
+    C.save_model(C.text_classifier(), path, overwrite)
     reviews = _reviews(spark, tables_dir)
     secs = F.unix_seconds(F.col("created_at"))
     in_2025 = reviews.where((secs >= YEAR_2025_START) & (secs < YEAR_2026_START))

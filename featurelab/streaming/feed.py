@@ -6,50 +6,56 @@ folder, so stopping and restarting never loses or repeats a line.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.sources import feeds
-from featurelab.streaming.runs import file_stream, run_until_caught_up
-
-
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
+from featurelab.streaming.runs import append_with_batch_id, file_stream, run_until_caught_up
 
 
 def ingest_feed_stream(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    quarantine_dir: str,
     checkpoint_dir: str,
     schema,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Parse newly arrived feed lines into typed ratings and quarantine the bad ones.
+    """Parse newly arrived feed lines into typed ratings and a quarantine of bad lines.
 
-    Each micro-batch is parsed once and written to both outputs under its batch id with
-    overwrite, so a batch replayed after a failure replaces its own files instead of adding
-    duplicates: the outputs are append-only and exactly-once.
+    One pass over each micro-batch writes both to a Parquet file sink partitioned by
+    ``outcome`` (``rating`` or ``quarantine``). The sink's commit log makes the output
+    append-only and exactly-once: a micro-batch replayed after a failure is not added twice.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = feeds.parse_rating_lines(batch.select("feed_id", "line")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            feeds.good_ratings(parsed).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
-            feeds.quarantined(parsed).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
-        finally:
-            parsed.unpersist()
-
     stream = file_stream(spark.readStream, "parquet", source_dir, schema, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    parsed = feeds.parse_rating_lines(stream.select("feed_id", "line"))
+    rows = parsed.select(
+        "feed_id",
+        *feeds.RATING_COLUMNS,
+        F.when(~F.col("good"), F.col("line")).alias("line"),
+        "reason",
+        F.when(F.col("good"), F.lit("rating")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    writer = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("outcome")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
     run_until_caught_up(writer)
 
 
-def read_batches(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """All committed batches written by a streaming job, without the batch column."""
-    return spark.read.parquet(root).select(*columns)
+def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed ratings committed by :func:`ingest_feed_stream` (reads only the ``rating`` folder)."""
+    rows = spark.read.parquet(out_dir)
+    return rows.where(F.col("outcome") == "rating").select("feed_id", *feeds.RATING_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Bad lines committed by :func:`ingest_feed_stream`, with the reason each failed."""
+    rows = spark.read.parquet(out_dir)
+    return rows.where(F.col("outcome") == "quarantine").select("feed_id", "line", "reason")
 
 
 def hourly_movie_counts_stream(
@@ -66,12 +72,9 @@ def hourly_movie_counts_stream(
     The event time is the line's own timestamp (lines without one have no event hour and are
     not counted). State is kept per open (movie, hour) window and dropped once the watermark,
     the latest event time seen minus ``lateness``, passes the window's end. Each micro-batch
-    writes the windows it changed, with their running counts, under its batch id.
+    appends the windows it changed, with their running counts and its batch id.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
-
     stream = file_stream(spark.readStream, "parquet", source_dir, schema, max_files_per_trigger)
     good = feeds.good_ratings(feeds.parse_rating_lines(stream.select("feed_id", "line")))
     timed = good.where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
@@ -81,11 +84,15 @@ def hourly_movie_counts_stream(
         .agg(F.count(F.lit(1)).alias("ratings"))
         .select("movie_id", F.col("hour.start").alias("event_hour"), "ratings")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_with_batch_id(out_dir)).option("checkpointLocation", checkpoint_dir)
     run_until_caught_up(writer)
 
 
 def latest_counts(spark: SparkSession, out_dir: str, key_cols: list[str], count_col: str) -> DataFrame:
-    """Current value of running counts written as per-batch updates: the largest per key."""
+    """Current value of running counts written as per-batch updates.
+
+    Running counts only grow, so the largest value per key is the latest one, and a replayed
+    batch's repeated rows change nothing.
+    """
     updates = spark.read.parquet(out_dir)
     return updates.groupBy(*key_cols).agg(F.max(count_col).alias(count_col))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.text import words
 from featurelab.operators.classify import positive_probability
-from featurelab.streaming.runs import file_stream, run_until_caught_up
+from featurelab.streaming.runs import append_with_batch_id, file_stream, run_until_caught_up
 
 
 def word_count_stream(
@@ -22,16 +22,12 @@ def word_count_stream(
     """Running case-sensitive word counts over review files as they arrive.
 
     The counts live in the query's state store (checkpointed with the offsets, so a restart
-    neither recounts nor skips a review); each micro-batch writes the words it changed with their
-    new totals under its batch id.
+    neither recounts nor skips a review); each micro-batch appends the words it changed with their
+    new totals and its batch id. Read the current counts with ``feed.latest_counts``.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
-
     stream = file_stream(spark.readStream, "parquet", source_dir, schema, max_files_per_trigger)
     counts = stream.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_with_batch_id(out_dir)).option("checkpointLocation", checkpoint_dir)
     run_until_caught_up(writer)
 
 

@@ -7,6 +7,7 @@ job (or a restart after a failure) resumes exactly after the last committed micr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -27,3 +28,16 @@ def file_stream(df_reader, fmt: str, source_dir: str, schema, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source_dir)
+
+
+def append_with_batch_id(out_dir: str):
+    """A foreachBatch writer appending each micro-batch's rows with its batch id.
+
+    A batch replayed after a failure appends the same rows again under the same id; readers
+    take the latest value per key, so the repeat changes nothing and no file is ever removed.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_dir)
+
+    return write

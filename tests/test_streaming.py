@@ -19,19 +19,19 @@ FEED_SCHEMA = "feed_id bigint, line string, received_at timestamp"
 
 
 def test_feed_stream_resumes_without_loss_or_repeats(spark, tmp_path):
-    landing, out, bad, ckpt = (str(tmp_path / n) for n in ("landing", "out", "bad", "ckpt"))
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
     all_rows = []
     for delivery in DELIVERIES:
         all_rows += delivery
         spark.createDataFrame(delivery, FEED_SCHEMA).write.mode("append").parquet(landing)
-        SF.ingest_feed_stream(spark, landing, out, bad, ckpt, FEED_SCHEMA)
+        SF.ingest_feed_stream(spark, landing, out, ckpt, FEED_SCHEMA)
     # a restart with nothing new adds nothing
-    SF.ingest_feed_stream(spark, landing, out, bad, ckpt, FEED_SCHEMA)
-    got = SF.read_batches(spark, out, ["feed_id", *feeds.RATING_COLUMNS])
+    SF.ingest_feed_stream(spark, landing, out, ckpt, FEED_SCHEMA)
+    got = SF.ingested_ratings(spark, out)
     expected = feeds.good_ratings(feeds.parse_rating_lines(spark.createDataFrame(all_rows, FEED_SCHEMA)))
     assert rows_of(got) == rows_of(expected)
     assert sorted(r.feed_id for r in got.collect()) == [1, 2, 5, 6, 9]
-    quarantined = SF.read_batches(spark, bad, ["feed_id", "line", "reason"]).collect()
+    quarantined = SF.quarantined_lines(spark, out).collect()
     assert sorted(r.feed_id for r in quarantined) == [3, 4, 7, 8, 10]
 
 
