@@ -78,3 +78,31 @@ def test_partitioned_read_restores_null_colour(spark, tmp_path):
     files.write_parquet(df, path, partition_by=["favorite_color"])
     back = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     assert sorted(back.collect(), key=lambda r: r.person_id) == sorted(df.collect(), key=lambda r: r.person_id)
+
+
+def test_json_lines_absent_fields_read_as_null(spark, tmp_path):
+    path = tmp_path / "people.json"
+    # made-up JSON lines for the test
+    path.write_text('{"name":"Ann"}\n{"name":"Bo", "age":30}\n{"age":19, "name":"Cy"}\n')
+    rows = sorted(files.read_json_lines(spark, str(path)).collect(), key=lambda r: r.name)
+    assert [(r.name, r.age) for r in rows] == [("Ann", None), ("Bo", 30), ("Cy", 19)]
+
+
+def test_feed_ingest_strict_names_first_bad_line_and_refuses_existing_target(spark, tmp_path):
+    import pytest
+
+    from featurelab.sources import feeds
+
+    feed = tmp_path / "feed"
+    # made-up feed lines for the test
+    spark.createDataFrame(
+        [(5, "1::2::3"), (9, "bad line"), (7, "1::2::x")], "feed_id bigint, line string"
+    ).write.parquet(str(feed))
+    out, bad = str(tmp_path / "out"), str(tmp_path / "bad")
+    with pytest.raises(feeds.BadFeedLine, match="feed line 7"):
+        feeds.ingest_rating_feed(spark, str(feed), out, bad, strict=True)
+    good, quarantined = feeds.ingest_rating_feed(spark, str(feed), out, bad)
+    assert [r.feed_id for r in good.collect()] == [5]
+    assert sorted(r.feed_id for r in quarantined.collect()) == [7, 9]
+    with pytest.raises(Exception, match="(?i)already exists"):
+        feeds.ingest_rating_feed(spark, str(feed), out, bad)
