@@ -19,7 +19,11 @@ _SIMPLE_MAPPING_TO = "iσ"
 
 def lower_chars(text: Column) -> Column:
     """Lower-case each character on its own, without context-dependent or multi-character mappings."""
-    return F.lower(F.translate(text, _FULL_MAPPING_FROM, _SIMPLE_MAPPING_TO))
+    special = F.lit(False)
+    for ch in _FULL_MAPPING_FROM:
+        special = special | F.contains(text, F.lit(ch))
+    # translate only texts holding one of the two characters; a substring test is far cheaper
+    return F.lower(F.when(special, F.translate(text, _FULL_MAPPING_FROM, _SIMPLE_MAPPING_TO)).otherwise(text))
 
 
 def split_keep_inner(text: Column, pattern: str) -> Column:
@@ -29,8 +33,8 @@ def split_keep_inner(text: Column, pattern: str) -> Column:
     """
     trimmed = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
     return (
-        F.when(text.isNull(), F.lit(None).cast("array<string>"))
-        .when((trimmed == "") & (text != ""), F.array().cast("array<string>"))
+        F.when(trimmed.isNull(), F.lit(None).cast("array<string>"))
+        .when((trimmed == "") & (F.length(text) > 0), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, pattern, -1))
     )
 
@@ -42,11 +46,15 @@ def tokenize(text: Column) -> Column:
 
 def tokenize_sql(text_col: str) -> str:
     """The same tokenizer as a SQL expression, for SQL-based pipeline stages."""
-    lowered = f"lower(translate({text_col}, '{_FULL_MAPPING_FROM}', '{_SIMPLE_MAPPING_TO}'))"
+    special = " OR ".join(f"contains({text_col}, '{ch}')" for ch in _FULL_MAPPING_FROM)
+    lowered = (
+        f"lower(CASE WHEN {special} THEN translate({text_col}, '{_FULL_MAPPING_FROM}', '{_SIMPLE_MAPPING_TO}') "
+        f"ELSE {text_col} END)"
+    )
     trimmed = f"regexp_replace({lowered}, '(?:[ \\\\t\\\\n\\\\x0B\\\\f\\\\r])+\\\\z', '')"
     return (
         f"CASE WHEN {text_col} IS NULL THEN CAST(NULL AS ARRAY<STRING>) "
-        f"WHEN {trimmed} = '' AND {lowered} != '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"WHEN {trimmed} = '' AND length({text_col}) > 0 THEN CAST(array() AS ARRAY<STRING>) "
         f"ELSE split({trimmed}, '[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]', -1) END"
     )
 

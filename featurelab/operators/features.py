@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,19 +163,16 @@ def min_max_scale(col: str, lo: Sequence[float], hi: Sequence[float]) -> Column:
 def fit_pca(df: DataFrame, col: str, dims: int, k: int) -> np.ndarray:
     """Top-``k`` unit eigenvectors (rows) of the sample covariance, largest loading made positive.
 
-    The covariance is one pass of ``dims * (dims + 1) / 2`` streaming co-moment aggregates; only the
-    ``dims x dims`` matrix reaches the driver.
+    Rows are centred with column means from one aggregation pass, then Spark's PCA accumulates
+    the covariance with a tree aggregation (one ``dims x dims`` matrix per task, merged up the
+    tree) and decomposes it on the driver. Centring first keeps the covariance accurate when
+    means are large compared with the spread.
     """
-    fit = df.where(clean_vector(col))
-    pairs = [(i, j) for i in range(dims) for j in range(i, dims)]
-    row = fit.agg(*[F.covar_samp(F.col(col)[i], F.col(col)[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
-    cov = np.zeros((dims, dims))
-    for i, j in pairs:
-        v = row[f"c{i}_{j}"]
-        cov[i, j] = cov[j, i] = 0.0 if v is None else v
-    values, vectors = np.linalg.eigh(cov)
-    order = np.argsort(values)[::-1][:k]
-    comps = vectors[:, order].T
+    fit = df.where(clean_vector(col)).select(col)
+    mean = fit.select(Summarizer.mean(array_to_vector(col)).alias("m")).first()["m"].toArray()
+    centred = fit.select(array_to_vector(F.array(*[F.col(col)[i] - F.lit(float(mean[i])) for i in range(dims)])).alias("_x"))
+    model = PCA(k=k, inputCol="_x", outputCol="_pc").fit(centred)
+    comps = model.pc.toArray().T.copy()
     for r in range(comps.shape[0]):
         if comps[r, np.argmax(np.abs(comps[r]))] < 0:
             comps[r] = -comps[r]

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions import text as T
+from featurelab.functions.vectors import vector_entries
 
 
 def token_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -27,7 +27,7 @@ def token_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Occurrences of each non-empty term in each document: ``(id, term, tf)``."""
-    exploded = df.select(id_col, F.explode(T.terms(F.col(text_col))).alias("term"))
+    exploded = df.select(id_col, F.explode(T.tokenize(F.col(text_col))).alias("term")).where(F.col("term") != "")
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -40,9 +40,9 @@ def hashed_term_counts(df: DataFrame, id_col: str, text_col: str, num_features:
     tokens = df.select(id_col, T.tokenize(F.col(text_col)).alias("_tokens")).where(F.col("_tokens").isNotNull())
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features).transform(tokens)
     return (
-        hashed.select(id_col, F.posexplode(vector_to_array("_tf")).alias("bucket", "tf"))
-        .where(F.col("tf") > 0)
-        .select(id_col, F.col("bucket").cast("int").alias("bucket"), F.col("tf").cast("bigint").alias("tf"))
+        hashed.select(id_col, F.explode(vector_entries(F.col("_tf"))).alias("e"))
+        .where(F.col("e.value") > 0)
+        .select(id_col, F.col("e.index").cast("int").alias("bucket"), F.col("e.value").cast("bigint").alias("tf"))
     )
 
 
@@ -122,8 +122,10 @@ def vectorize_with_vocabulary(tf_rows: DataFrame, id_col: str, term_col: str, vo
 
 def word_counts(df: DataFrame, text_col: str) -> DataFrame:
     """Case-sensitive counts of whitespace-separated words: ``(word, count)``."""
+    pieces = F.split(F.col(text_col), T.WHITESPACE_CLASS + "+", -1)
     return (
-        df.select(F.explode(T.words(F.col(text_col))).alias("word"))
+        df.select(F.explode(pieces).alias("word"))
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
