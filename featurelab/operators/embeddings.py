@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -37,7 +38,12 @@ def train_word_vectors(
         inputCol=tokens_col,
         outputCol="_doc_vector",
     )
-    return w2v.fit(sentences)
+    # two passes (vocabulary, then training) read the sentences; keep them for the fit only
+    cached = sentences.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return w2v.fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def word_vector_rows(model: Word2VecModel) -> DataFrame:
@@ -45,6 +51,27 @@ def word_vector_rows(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+# Largest model applied by broadcasting it to the tasks; a larger one is joined instead.
+BROADCAST_MODEL_BYTES = 256 * 1024 * 1024
+
+
+def model_document_vectors(
+    model: Word2VecModel, terms: DataFrame, id_col: str, terms_col: str, max_broadcast_bytes: int = BROADCAST_MODEL_BYTES
+) -> DataFrame:
+    """Average word vector per document from a fitted model: ``(id, vector)``.
+
+    The model already lives on the driver; when its size (words x dimensions x 4 bytes) is within
+    ``max_broadcast_bytes`` Spark's own transform broadcasts it and averages in one map pass,
+    otherwise the vectors are joined to the exploded terms with :func:`document_vectors`.
+    """
+    size = model.getVectorSize()
+    words = model.getVectors().count()
+    if words * size * 4 <= max_broadcast_bytes:
+        scored = model.setInputCol(terms_col).setOutputCol("_doc_vector").transform(terms)
+        return scored.select(id_col, vector_to_array("_doc_vector").alias("vector"))
+    return document_vectors(terms, id_col, terms_col, word_vector_rows(model), size)
+
+
 def document_vectors(terms: DataFrame, id_col: str, terms_col: str, vectors: DataFrame, vector_size: int) -> DataFrame:
     """Average of the word vectors of each document's terms, repeats counted: ``(id, vector)``.
 

@@ -105,7 +105,7 @@ def document_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each review as the average of its terms' word vectors: (review_id, vector)."""
     terms = _review_terms(spark, tables_dir)
     model = E.train_word_vectors(terms, "terms", vector_size=EMBEDDING_SIZE, seed=EMBEDDING_SEED)
-    return E.document_vectors(terms, "review_id", "terms", E.word_vector_rows(model), EMBEDDING_SIZE)
+    return E.model_document_vectors(model, terms, "review_id", "terms")
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating what the jobs return.
