@@ -13,7 +13,6 @@ from fractions import Fraction
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,15 +162,12 @@ def min_max_scale(col: str, lo: Sequence[float], hi: Sequence[float]) -> Column:
 def fit_pca(df: DataFrame, col: str, dims: int, k: int) -> np.ndarray:
     """Top-``k`` unit eigenvectors (rows) of the sample covariance, largest loading made positive.
 
-    Rows are centred with column means from one aggregation pass, then Spark's PCA accumulates
-    the covariance with a tree aggregation (one ``dims x dims`` matrix per task, merged up the
-    tree) and decomposes it on the driver. Centring first keeps the covariance accurate when
-    means are large compared with the spread.
+    Spark's PCA accumulates the covariance of mean-centred rows with a tree aggregation (one
+    ``dims x dims`` packed matrix per task, merged up the tree) and decomposes it on the driver;
+    only that matrix crosses to the driver.
     """
-    fit = df.where(clean_vector(col)).select(col)
-    mean = fit.select(Summarizer.mean(array_to_vector(col)).alias("m")).first()["m"].toArray()
-    centred = fit.select(array_to_vector(F.array(*[F.col(col)[i] - F.lit(float(mean[i])) for i in range(dims)])).alias("_x"))
-    model = PCA(k=k, inputCol="_x", outputCol="_pc").fit(centred)
+    fit = df.where(clean_vector(col)).select(array_to_vector(col).alias("_x"))
+    model = PCA(k=k, inputCol="_x", outputCol="_pc").fit(fit)
     comps = model.pc.toArray().T.copy()
     for r in range(comps.shape[0]):
         if comps[r, np.argmax(np.abs(comps[r]))] < 0:

@@ -8,6 +8,7 @@ before any shuffle on the term, and joins on the term are left to adaptive skew
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
@@ -31,21 +32,53 @@ def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def hashed_term_counts(df: DataFrame, id_col: str, text_col: str, num_features: int) -> DataFrame:
-    """Token counts folded into ``num_features`` buckets by 32-bit MurmurHash3 (seed 42).
+def _hashed_documents(df: DataFrame, id_col: str, text_col: str, num_features: int) -> DataFrame:
+    """``(id, entries)``: each document's non-zero hashed counts as ``array<struct<index, value>>``.
 
-    Returns ``(id, bucket, tf)`` for non-zero buckets; tokens as in :func:`token_rows`, empty ones
-    included. The hashing is Spark's ``HashingTF`` so buckets equal those of a fitted pipeline.
+    Documents with null text are dropped before hashing (the hashing function does not accept
+    null), so the filter cannot be reordered after it.
     """
-    tokens = df.select(id_col, T.tokenize(F.col(text_col)).alias("_tokens")).where(F.col("_tokens").isNotNull())
+    present = df.where(F.col(text_col).isNotNull())
+    tokens = present.select(id_col, F.coalesce(T.tokenize(F.col(text_col)), F.array().cast("array<string>")).alias("_tokens"))
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features).transform(tokens)
+    return hashed.select(id_col, vector_entries(F.col("_tf")).alias("_entries"))
+
+
+def _entry_rows(hashed_docs: DataFrame, id_col: str) -> DataFrame:
     return (
-        hashed.select(id_col, F.explode(vector_entries(F.col("_tf"))).alias("e"))
+        hashed_docs.select(id_col, F.explode("_entries").alias("e"))
         .where(F.col("e.value") > 0)
         .select(id_col, F.col("e.index").cast("int").alias("bucket"), F.col("e.value").cast("bigint").alias("tf"))
     )
 
 
+def hashed_term_counts(df: DataFrame, id_col: str, text_col: str, num_features: int) -> DataFrame:
+    """Token counts folded into ``num_features`` buckets by 32-bit MurmurHash3 (seed 42).
+
+    Returns ``(id, bucket, tf)`` for non-zero buckets; tokens as in :func:`token_rows`, empty ones
+    included. The hashing is Spark's ``HashingTF`` so buckets equal those of a fitted pipeline;
+    only the stored entries of each sparse vector are exploded.
+    """
+    return _entry_rows(_hashed_documents(df, id_col, text_col, num_features), id_col)
+
+
+def hashed_tf_idf(df: DataFrame, id_col: str, text_col: str, num_features: int) -> DataFrame:
+    """Hashed counts weighted by IDF learned from the same documents: ``(id, bucket, tf_idf)``.
+
+    One aggregation pass counts the documents (non-null text) and, per bucket, the documents
+    using it; the ``num_features`` weights (a bound fixed by the caller) are then applied as a
+    literal array in a map-only pass, with no join.
+    """
+    docs = _hashed_documents(df, id_col, text_col, num_features)
+    # each document contributes a marker (-1) plus each bucket it uses
+    marks = docs.select(F.explode(F.concat(F.array(F.lit(-1)), F.transform("_entries", lambda e: e["index"]))).alias("b"))
+    counts = {r["b"]: r["count"] for r in marks.groupBy("b").count().collect()}
+    n_docs = counts.pop(-1, 0)
+    weights = [math.log((n_docs + 1) / (counts.get(b, 0) + 1)) for b in range(num_features)]
+    idf = F.array(*[F.lit(w) for w in weights])
+    return _entry_rows(docs, id_col).select(id_col, "bucket", (F.col("tf") * idf[F.col("bucket")]).alias("tf_idf"))
+
+
 def idf_weight(n_docs: F.Column, doc_freq: F.Column) -> F.Column:
     """Smoothed inverse document frequency ``ln((N + 1) / (df + 1))``."""
     return F.log((n_docs + F.lit(1)) / (doc_freq + F.lit(1)))
@@ -79,13 +112,15 @@ def top_terms(weights: DataFrame, id_col: str, term_col: str, weight_col: str, k
     )
 
 
-def learn_vocabulary(tf_rows: DataFrame, term_col: str, vocab_size: int, min_df: float, n_docs: int) -> list[str]:
+def learn_vocabulary(tf_rows: DataFrame, term_col: str, vocab_size: int, min_df: float, n_docs: int | None = None) -> list[str]:
     """The ``vocab_size`` most frequent terms among those in at least ``min_df`` documents.
 
-    ``min_df`` below 1 is a fraction of ``n_docs``. Ties in total count go to the smaller term in
-    code-point order, so the vocabulary does not depend on partitioning. Only the vocabulary
-    (``vocab_size`` strings) reaches the driver.
+    ``min_df`` below 1 is a fraction of ``n_docs`` (required then). Ties in total count go to the
+    smaller term in code-point order, so the vocabulary does not depend on partitioning. Only the
+    vocabulary (``vocab_size`` strings) reaches the driver.
     """
+    if min_df < 1.0 and n_docs is None:
+        raise ValueError("a fractional min_df needs the number of documents")
     min_docs = min_df if min_df >= 1.0 else min_df * n_docs
     stats = tf_rows.groupBy(term_col).agg(F.count_if(F.col("tf") > 0).alias("_df"), F.sum("tf").alias("_total"))
     top = (
@@ -152,16 +187,3 @@ def parse_pair_lines(df: DataFrame, key_col: str, count_col: str) -> DataFrame:
         F.regexp_extract("value", pattern, 1).alias(key_col),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias(count_col),
     )
-
-
-def idf_for_buckets(hashed_rows: DataFrame, id_col: str, n_docs: int) -> DataFrame:
-    """IDF rescaling of hashed counts: ``(id, bucket, tf_idf)``.
-
-    The bucket table has at most ``numFeatures`` rows, a bound fixed by the caller, so it is
-    broadcast.
-    """
-    doc_freq = hashed_rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
-    return hashed_rows.join(F.broadcast(doc_freq), "bucket").select(
-        id_col, "bucket", (F.col("tf") * idf_weight(F.lit(float(n_docs)), F.col("_df"))).alias("tf_idf")
-    )
-

@@ -43,16 +43,13 @@ def hashing_tf_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed counts weighted by IDF learned over all reviews: (review_id, bucket, tf_idf)."""
-    docs, n_docs = _documents(spark, tables_dir)
-    hashed = X.hashed_term_counts(docs, "review_id", "text", HASH_BUCKETS)
-    return X.idf_for_buckets(hashed, "review_id", n_docs)
+    return X.hashed_tf_idf(_reviews(spark, tables_dir), "review_id", "text", HASH_BUCKETS)
 
 
 def count_vectorize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of a learned three-term vocabulary (terms in 2+ reviews, most frequent first)."""
-    docs, n_docs = _documents(spark, tables_dir)
-    counts = X.term_counts(docs, "review_id", "text")
-    vocabulary = X.learn_vocabulary(counts, "term", VOCAB_SIZE, VOCAB_MIN_DF, n_docs)
+    counts = X.term_counts(_reviews(spark, tables_dir), "review_id", "text")
+    vocabulary = X.learn_vocabulary(counts, "term", VOCAB_SIZE, VOCAB_MIN_DF)
     return X.vectorize_with_vocabulary(counts, "review_id", "term", vocabulary)
 
 
