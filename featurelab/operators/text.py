@@ -45,8 +45,10 @@ def _hashed_documents(df: DataFrame, id_col: str, text_col: str, num_features: i
 
 
 def _entry_rows(hashed_docs: DataFrame, id_col: str) -> DataFrame:
+    # explode_outer, then drop the null row of an empty document: a plain explode makes Spark add a
+    # "non-empty" filter that would evaluate the whole hashing expression a second time
     return (
-        hashed_docs.select(id_col, F.explode("_entries").alias("e"))
+        hashed_docs.select(id_col, F.explode_outer("_entries").alias("e"))
         .where(F.col("e.value") > 0)
         .select(id_col, F.col("e.index").cast("int").alias("bucket"), F.col("e.value").cast("bigint").alias("tf"))
     )
@@ -71,7 +73,7 @@ def hashed_tf_idf(df: DataFrame, id_col: str, text_col: str, num_features: int)
     """
     docs = _hashed_documents(df, id_col, text_col, num_features)
     # each document contributes a marker (-1) plus each bucket it uses
-    marks = docs.select(F.explode(F.concat(F.array(F.lit(-1)), F.transform("_entries", lambda e: e["index"]))).alias("b"))
+    marks = docs.select(F.explode_outer(F.concat(F.array(F.lit(-1)), F.transform("_entries", lambda e: e["index"]))).alias("b"))
     counts = {r["b"]: r["count"] for r in marks.groupBy("b").count().collect()}
     n_docs = counts.pop(-1, 0)
     weights = [math.log((n_docs + 1) / (counts.get(b, 0) + 1)) for b in range(num_features)]
