@@ -65,11 +65,12 @@ def target_ranks(n: int, probabilities: Sequence[Fraction | float]) -> list[int]
 def exact_quantiles(df: DataFrame, value_col: str, probabilities: Sequence[Fraction | float]) -> list[float | None]:
     """Exact quantiles: for each p the smallest non-null value v with at least p * n values <= v."""
     values = df.select(F.lit(0).alias("_k"), F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    n = values.count()
+    cum = cumulative_counts(values, "_k", "_v")
+    # the count comes from the (checkpointed) distinct-value table, not another scan of the input
+    n = cum.agg(F.sum("cnt")).first()[0] or 0
     if n == 0:
         return [None for _ in probabilities]
     ranks = target_ranks(n, probabilities)
-    cum = cumulative_counts(values, "_k", "_v")
     covered = F.col("below") + F.col("cnt")
     row = cum.agg(*[F.min(F.when(covered >= F.lit(r), F.col("_v"))).alias(f"q{i}") for i, r in enumerate(ranks)]).first()
     return [row[f"q{i}"] for i in range(len(ranks))]
