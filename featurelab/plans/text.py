@@ -162,3 +162,58 @@ WITH parts AS (
     SELECT CASE WHEN p[len(p)] = '' THEN p[1:len(p) - 1] ELSE p END AS ls FROM parts
 )
 SELECT line, count(*) AS count FROM (SELECT unnest(ls) AS line FROM kept) GROUP BY line"""
+
+
+# MurmurHash3 (x86, 32-bit, seed 42) of each token's UTF-8 bytes in DuckDB SQL, for checking the
+# hashed jobs; values are unsigned 32-bit integers held in UBIGINT.
+_M32 = "4294967296"
+
+
+def _mix_block(k: str) -> str:
+    k1 = f"(({k}) * 3432918353) % {_M32}"
+    k2 = f"((({k1}) << 15) % {_M32}) | (({k1}) >> 17)"
+    return f"((({k2}) * 461845907) % {_M32})"
+
+
+def _step(h: str, k: str) -> str:
+    x = f"xor({h}, {_mix_block(k)})"
+    r = f"((({x}) << 13) % {_M32}) | (({x}) >> 19)"
+    return f"((({r}) * 5 + 3864292196) % {_M32})"
+
+
+def _byte(i: str) -> str:
+    return f"CAST('0x' || substr(hx, 2 * ({i}) + 1, 2) AS UBIGINT)"
+
+
+_BLOCK = " | ".join(f"({_byte(f'4 * i + {j}')} << {8 * j})" for j in range(4))
+_TAIL = " + ".join(
+    f"CASE WHEN n % 4 > {j} THEN {_byte(f'4 * (n // 4) + {j}')} << {8 * j} ELSE 0 END" for j in range(3)
+)
+
+HASHED_COUNTS_SQL = _TOKENS_CTE + f""",
+token_bytes AS (
+    SELECT review_id, hex(encode(token)) AS hx, octet_length(encode(token)) AS n FROM tokens
+), blocks AS (
+    SELECT review_id, hx, n,
+        list_reduce(list_transform(range(n // 4), lambda i: {_BLOCK}), lambda h, k: {_step('h', 'k')}, CAST(42 AS UBIGINT)) AS hb,
+        CAST({_TAIL} AS UBIGINT) AS tail
+    FROM token_bytes
+), mixed AS (
+    SELECT review_id, xor(CASE WHEN n % 4 > 0 THEN xor(hb, {_mix_block('tail')}) ELSE hb END, CAST(n AS UBIGINT)) AS h0 FROM blocks
+), f1 AS (SELECT review_id, (xor(h0, h0 >> 16) * 2246822507) % {_M32} AS h1 FROM mixed
+), f2 AS (SELECT review_id, (xor(h1, h1 >> 13) * 3266489909) % {_M32} AS h2 FROM f1
+), signed AS (
+    SELECT review_id, CAST(xor(h2, h2 >> 16) AS BIGINT) AS u FROM f2
+), buckets AS (
+    SELECT review_id, CAST((((CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END) % 20) + 20) % 20 AS INTEGER) AS bucket
+    FROM signed
+)"""
+
+HASHING_TF_SQL = HASHED_COUNTS_SQL + """
+SELECT review_id, bucket, CAST(count(*) AS BIGINT) AS tf FROM buckets GROUP BY review_id, bucket"""
+
+TF_IDF_SQL = HASHED_COUNTS_SQL + """,
+tf AS (SELECT review_id, bucket, count(*) AS tf FROM buckets GROUP BY review_id, bucket),
+n_docs AS (SELECT count(*) AS n FROM reviews WHERE text IS NOT NULL),
+doc_freq AS (SELECT bucket, count(*) AS df FROM tf GROUP BY bucket)
+SELECT review_id, bucket, tf * ln((n + 1.0) / (df + 1.0)) AS tf_idf FROM tf JOIN doc_freq USING (bucket) CROSS JOIN n_docs"""

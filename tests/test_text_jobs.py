@@ -13,6 +13,8 @@ from tests.conftest import assert_matches_sql
         (P.top_terms_per_review, P.TOP_TERMS_SQL),
         (P.word_count_export, P.WORD_COUNTS_SQL),
         (P.word_count_lines, P.LINE_COUNTS_SQL),
+        (P.hashing_tf_reviews, P.HASHING_TF_SQL),
+        (P.tf_idf_reviews, P.TF_IDF_SQL),
     ],
 )
 def test_text_job_matches_sql(spark, sf001, job, sql):
