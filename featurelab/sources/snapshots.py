@@ -21,8 +21,8 @@ def _fs(spark: SparkSession, root: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the snapshots under ``root`` whose write job committed, ascending."""
+def _snapshot_folders(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """``(number, committed)`` for every snapshot folder under ``root``."""
     path, fs = _fs(spark, root)
     if not fs.exists(path):
         return []
@@ -31,11 +31,15 @@ def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
         m = _SNAPSHOT.match(status.getPath().getName())
         if m and status.isDirectory():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(m.group(1)))
+            found.append((int(m.group(1)), bool(fs.exists(marker))))
     return sorted(found)
 
 
+def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the snapshots under ``root`` whose write job committed, ascending."""
+    return [n for n, done in _snapshot_folders(spark, root) if done]
+
+
 def snapshot_path(root: str, number: int) -> str:
     return f"{root.rstrip('/')}/snapshot={number:09d}"
 
@@ -51,11 +55,12 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
 def commit(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next snapshot of ``root`` in one write job; returns its path.
 
-    The target folder is new, so the write fails rather than clobbering if another writer
-    committed the same number first.
+    The number is one past every existing snapshot folder, committed or not, so a write that
+    died half-way is skipped (and never read) rather than reused; the target folder is new, so
+    the write fails rather than clobbering if another writer took the same number first.
     """
     spark = df.sparkSession
-    snaps = committed_snapshots(spark, root)
-    target = snapshot_path(root, (snaps[-1] + 1) if snaps else 1)
+    folders = _snapshot_folders(spark, root)
+    target = snapshot_path(root, (folders[-1][0] + 1) if folders else 1)
     df.write.mode("errorifexists").parquet(target)
     return target

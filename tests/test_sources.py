@@ -106,3 +106,18 @@ def test_feed_ingest_strict_names_first_bad_line_and_refuses_existing_target(spa
     assert sorted(r.feed_id for r in quarantined.collect()) == [7, 9]
     with pytest.raises(Exception, match="(?i)already exists"):
         feeds.ingest_rating_feed(spark, str(feed), out, bad)
+
+
+def test_snapshot_commit_skips_an_unfinished_write(spark, tmp_path):
+    from featurelab.sources import snapshots
+
+    root = str(tmp_path / "table")
+    snapshots.commit(spark.range(3), root)
+    # a write that died before its commit marker
+    spark.range(100).write.parquet(snapshots.snapshot_path(root, 2))
+    (tmp_path / "table" / "snapshot=000000002" / "_SUCCESS").unlink()
+    assert snapshots.committed_snapshots(spark, root) == [1]
+    assert snapshots.read_latest(spark, root).count() == 3
+    path = snapshots.commit(spark.range(5), root)
+    assert path.endswith("snapshot=000000003")
+    assert snapshots.read_latest(spark, root).count() == 5
