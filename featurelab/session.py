@@ -14,7 +14,13 @@ def checkpoint_base(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a local-mode
     session without one gets a fresh temporary folder; a cluster session must name a shared one.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Connect) session: only the session setting is visible
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        return base.rstrip("/")
     base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
         try:
@@ -51,8 +57,12 @@ def spread(df: DataFrame) -> DataFrame:
     stored as one row group would otherwise run all CPU-heavy work (tokenising, parsing) in
     one task.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Connect) session exposes neither; leave the layout alone
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 
