@@ -14,6 +14,7 @@ from tests.conftest import assert_matches_sql, rows_of
         (P.profile_json_quarantine, P.PROFILE_QUARANTINE_SQL),
         (P.people_csv_roundtrip, P.PEOPLE_CSV_SQL),
         (P.people_parquet_select_export, P.PEOPLE_NAMES_SQL),
+        (P.people_json_roundtrip, P.PEOPLE_ROUNDTRIP_SQL),
         (P.people_partitioned_by_color, P.PEOPLE_ROUNDTRIP_SQL),
         (P.people_bucketed_table, P.PEOPLE_ROUNDTRIP_SQL),
         (P.people_partitioned_bucketed_table, P.PEOPLE_ROUNDTRIP_SQL),
