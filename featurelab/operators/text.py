@@ -138,22 +138,19 @@ def learn_vocabulary(tf_rows: DataFrame, term_col: str, vocab_size: int, min_df:
 def vectorize_with_vocabulary(tf_rows: DataFrame, id_col: str, term_col: str, vocabulary: Sequence[str]) -> DataFrame:
     """Counts of the vocabulary's terms per document: ``(id, term_index, term, tf)``.
 
-    The vocabulary is a driver-side parameter, so it is applied as a literal map (no join).
-    Tokens match only when equal to a term.
+    The vocabulary is a driver-side list of at most ``vocab_size`` terms, so it is broadcast as a
+    small table and hash-joined (constant time per row); the filter on the term also moves below
+    the per-document grouping, so only vocabulary terms are shuffled. Tokens match only when
+    equal to a term.
     """
-    if not vocabulary:
-        return tf_rows.where(F.lit(False)).select(
-            id_col, F.lit(None).cast("int").alias("term_index"), term_col, F.col("tf").cast("bigint")
-        )
-    index = F.create_map(*[x for i, t in enumerate(vocabulary) for x in (F.lit(t), F.lit(i))])
+    spark = tf_rows.sparkSession
+    vocab = spark.createDataFrame(
+        [(t, i) for i, t in enumerate(vocabulary)], f"{term_col} string, term_index int"
+    )
     return (
         tf_rows.where(F.col(term_col).isin(list(vocabulary)))
-        .select(
-            id_col,
-            index[F.col(term_col)].cast("int").alias("term_index"),
-            term_col,
-            F.col("tf").cast("bigint").alias("tf"),
-        )
+        .join(F.broadcast(vocab), term_col)
+        .select(id_col, "term_index", term_col, F.col("tf").cast("bigint").alias("tf"))
     )
 
 
