@@ -133,7 +133,7 @@ def observations_libsvm_roundtrip(spark: SparkSession, tables_dir: str, out_path
     return files.read_libsvm(spark, out, DIMS)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# SQL (DuckDB dialect) stating what the jobs above return; the tests compare each job with it.
 _CLEAN = "features IS NOT NULL AND len(list_filter(features, lambda x: isnan(x))) = 0"
 
 ONE_HOT_SQL = """

@@ -162,7 +162,7 @@ def recommend_items_for_teens(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.recommend_items(model, TOP_K, teens)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# SQL (DuckDB dialect) stating what the jobs above return; the tests compare each job with it.
 _FEED_PARSE_CTE = r"""
 WITH parts AS (
     SELECT feed_id, line, string_split(line, '::') AS p FROM rating_feed

@@ -105,7 +105,8 @@ def document_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.model_document_vectors(model, terms, "review_id", "terms")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) stating what the jobs return.
+# SQL (DuckDB dialect, tables registered as views by name) stating what the jobs return; the tests
+# compare each job with it.
 _TOKENS_CTE = r"""
 WITH low AS (
     SELECT review_id, lower(text) AS low FROM reviews WHERE text IS NOT NULL

@@ -7,7 +7,7 @@ from featurelab.plans.tables import read_table
 
 
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 (x86, 32-bit), returned as a signed 32-bit integer."""
+    """Plain-Python MurmurHash3 (x86, 32-bit), returned as a signed 32-bit integer."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed & mask
     n = len(data) // 4
