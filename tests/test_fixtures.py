@@ -101,3 +101,57 @@ def test_normalisation_and_scaling(spark):
     lo, hi = FT.fit_min_max(const, "x", 2)
     assert const.select(FT.min_max_scale("x", lo, hi).alias("v")).first().v[1] == 0.5
     assert const.select(FT.scale_by_std("x", FT.fit_std(const, "x", 2)).alias("v")).first().v[1] == 0.0
+
+
+def test_word_and_line_counts_of_one_word_per_line(spark):
+    from featurelab.operators import text as X
+
+    # seven made-up lines, one word each, the last without a line break
+    text = "python\nscala\njava\npython\nphp\nscala\npython"
+    df = spark.createDataFrame([(text,)], "text string")
+    words = {r.word: r["count"] for r in X.word_counts(df, "text").collect()}
+    lines = {r.line: r["count"] for r in X.line_counts(df, "text").collect()}
+    assert words == lines == {"python": 3, "scala": 2, "java": 1, "php": 1}
+    exported = {r.value for r in X.pair_lines(X.word_counts(df, "text"), "word", "count").collect()}
+    assert exported == {"(python,3)", "(scala,2)", "(java,1)", "(php,1)"}
+
+
+def test_vocabulary_ties_break_by_term(spark):
+    from featurelab.operators import text as X
+
+    docs = spark.createDataFrame([(0, "a b c"), (1, "a b b a c")], "id int, text string")
+    counts = X.term_counts(docs, "id", "text")
+    vocab = X.learn_vocabulary(counts, "term", 3, 2)
+    assert vocab == ["a", "b", "c"]  # a and b both total 3: the smaller term first
+    got = {(r.id, r.term_index): r.tf for r in X.vectorize_with_vocabulary(counts, "id", "term", vocab).collect()}
+    assert got == {(0, 0): 1, (0, 1): 1, (0, 2): 1, (1, 0): 2, (1, 1): 2, (1, 2): 1}
+    assert X.learn_vocabulary(counts, "term", 3, 0.9, n_docs=2) == ["a", "b", "c"]
+
+
+def test_keyword_classifier_pipeline(spark):
+    from featurelab.operators import classify as C
+
+    # made-up training texts: one keyword marks the positive class
+    train = spark.createDataFrame(
+        [(0, "a b c d e spark", 1.0), (1, "b d", 0.0), (2, "spark f g h", 1.0), (3, "hadoop mapreduce", 0.0)],
+        "id long, text string, label double",
+    )
+    test = spark.createDataFrame([(4, "spark i j k"), (5, "l m n"), (6, "spark hadoop spark"), (7, "apache hadoop")], "id long, text string")
+    model = C.text_classifier(num_features=1000, max_iter=10, reg_param=0.001).fit(train)
+    got = {r.id: r for r in C.score_text(model, test, "id").collect()}
+    assert got[6].prediction == 1.0 and got[5].prediction == 0.0 and got[7].prediction == 0.0
+
+    # on lower-case ASCII text the pipeline equals the stock tokenizer pipeline exactly
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, Tokenizer
+
+    stock = Pipeline(
+        stages=[
+            Tokenizer(inputCol="text", outputCol="words"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=1000),
+            LogisticRegression(maxIter=10, regParam=0.001),
+        ]
+    ).fit(train)
+    for r in stock.transform(test).collect():
+        assert math.isclose(got[r.id].probability, float(r.probability[1]), rel_tol=1e-12)
