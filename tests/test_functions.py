@@ -94,3 +94,16 @@ def test_profile_parser_types_and_validity(spark):
     for bad in (3, 4, 5):
         assert not rows[bad].valid and rows[bad].person_id is None and rows[bad].name is None
     assert rows[6].valid and rows[6].person_id is None and rows[6].age == 40 and rows[6].favorite_numbers == []
+
+
+def test_json_column_with_inferred_schema(spark):
+    from featurelab.functions import json as J
+
+    # made-up JSON documents for the test
+    docs = [('{"name": "Ann", "address": {"city": "X", "state": "Y"}}',), ('{"name": "Bo", "age": 30, "tags": [1, 2], "z": null}',), ("{broken",)]
+    df = spark.createDataFrame(docs, "doc string")
+    schema = J.inferred_json_schema(df, "doc")
+    rows = df.select(J.parse_json("doc", schema).alias("p")).collect()
+    assert rows[0].p.name == "Ann" and rows[0].p.address.city == "X" and rows[0].p.age is None
+    assert rows[1].p.age == 30 and rows[1].p.tags == [1, 2] and rows[1].p.address is None
+    assert rows[2].p is None or all(v is None for v in rows[2].p)
