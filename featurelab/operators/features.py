@@ -19,9 +19,21 @@ from pyspark.sql import functions as F
 from featurelab.operators.ranking import exact_quantiles
 
 
-def clean_vector(col: str) -> Column:
-    """True for a non-null array without NaN elements (the rows models are fitted on)."""
-    return F.col(col).isNotNull() & ~F.exists(F.col(col), lambda x: F.isnan(x))
+def clean_vector(col: str, dims: int | None = None) -> Column:
+    """True for a non-null array without NaN elements (the rows models are fitted on).
+
+    With ``dims`` the test is unrolled over the first ``dims`` positions, which keeps it in
+    generated code (an array lambda is interpreted row by row); a longer array is still checked
+    element by element.
+    """
+    x = F.col(col)
+    whole = ~F.exists(x, lambda v: F.isnan(v))
+    if dims is None:
+        return x.isNotNull() & whole
+    any_nan = F.lit(False)
+    for i in range(dims):
+        any_nan = any_nan | F.coalesce(F.isnan(F.get(x, i)), F.lit(False))
+    return x.isNotNull() & F.when(F.size(x) <= dims, ~any_nan).otherwise(whole)
 
 
 def _literal_array(values: Sequence[float]) -> Column:
@@ -127,7 +139,7 @@ def normalize(col: str, p: float) -> Column:
 
 def fit_std(df: DataFrame, col: str, dims: int) -> list[float]:
     """Sample standard deviation per position over rows without null or NaN."""
-    fit = df.where(clean_vector(col))
+    fit = df.where(clean_vector(col, dims))
     row = fit.agg(*[F.stddev_samp(F.col(col)[i]).alias(f"s{i}") for i in range(dims)]).first()
     return [float(row[f"s{i}"]) if row[f"s{i}"] is not None else 0.0 for i in range(dims)]
 
@@ -140,7 +152,7 @@ def scale_by_std(col: str, std: Sequence[float]) -> Column:
 
 def fit_min_max(df: DataFrame, col: str, dims: int) -> tuple[list[float], list[float]]:
     """Per-position minimum and maximum over rows without null or NaN."""
-    fit = df.where(clean_vector(col))
+    fit = df.where(clean_vector(col, dims))
     row = fit.agg(
         *[F.min(F.col(col)[i]).alias(f"lo{i}") for i in range(dims)],
         *[F.max(F.col(col)[i]).alias(f"hi{i}") for i in range(dims)],
@@ -166,7 +178,7 @@ def fit_pca(df: DataFrame, col: str, dims: int, k: int) -> np.ndarray:
     ``dims x dims`` packed matrix per task, merged up the tree) and decomposes it on the driver;
     only that matrix crosses to the driver.
     """
-    fit = df.where(clean_vector(col)).select(array_to_vector(col).alias("_x"))
+    fit = df.where(clean_vector(col, dims)).select(array_to_vector(col).alias("_x"))
     model = PCA(k=k, inputCol="_x", outputCol="_pc").fit(fit)
     comps = model.pc.toArray().T.copy()
     for r in range(comps.shape[0]):

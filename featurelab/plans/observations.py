@@ -79,13 +79,13 @@ def min_max_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean feature rows projected onto the top three principal components (not centred)."""
-    obs = _obs(spark, tables_dir).select("obs_id", "features").where(FT.clean_vector("features"))
+    obs = _obs(spark, tables_dir).select("obs_id", "features").where(FT.clean_vector("features", DIMS))
     comps = FT.fit_pca(obs, "features", DIMS, PCA_COMPONENTS)
     return obs.select("obs_id", FT.project("features", comps).alias("pc"))
 
 
 def _clean_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _obs(spark, tables_dir).where(FT.clean_vector("features"))
+    return _obs(spark, tables_dir).where(FT.clean_vector("features", DIMS))
 
 
 def pearson_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
