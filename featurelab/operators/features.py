@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 from featurelab.operators.ranking import exact_quantiles
 
 
+# Widest array whose NaN test is unrolled into one expression per position; beyond it the
+# generated code would grow more than the interpreted lambda costs.
+_UNROLL_LIMIT = 16
+
+
 def clean_vector(col: str, dims: int | None = None) -> Column:
     """True for a non-null array without NaN elements (the rows models are fitted on).
 
-    With ``dims`` the test is unrolled over the first ``dims`` positions, which keeps it in
+    With ``dims`` (up to 16) the test is unrolled over the first ``dims`` positions, which keeps it in
     generated code (an array lambda is interpreted row by row); a longer array is still checked
     element by element.
     """
     x = F.col(col)
     whole = ~F.exists(x, lambda v: F.isnan(v))
-    if dims is None:
+    if dims is None or dims > _UNROLL_LIMIT:
         return x.isNotNull() & whole
     any_nan = F.lit(False)
     for i in range(dims):
