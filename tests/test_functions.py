@@ -107,3 +107,16 @@ def test_json_column_with_inferred_schema(spark):
     assert rows[0].p.name == "Ann" and rows[0].p.address.city == "X" and rows[0].p.age is None
     assert rows[1].p.age == 30 and rows[1].p.tags == [1, 2] and rows[1].p.address is None
     assert rows[2].p is None or all(v is None for v in rows[2].p)
+
+
+def test_empty_inputs(spark):
+    from featurelab.operators import features as FT
+    from featurelab.operators import text as X
+
+    docs = spark.createDataFrame([], "id long, text string")
+    assert X.hashed_tf_idf(docs, "id", "text", 8).count() == 0
+    assert X.word_counts(docs, "text").count() == 0
+    assert X.top_terms(X.tf_idf(X.term_counts(docs, "id", "text"), "id", "term", 0), "id", "term", "tf_idf", 5).count() == 0
+    hours = spark.createDataFrame([(None,), (None,)], "hour double")
+    assert FT.fit_exact_bins(hours, "hour", 3) == []
+    assert FT.fit_one_hot(spark.createDataFrame([(None,)], "c double"), ["c"]) == {"c": 0}
