@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions import text as T
 from featurelab.functions.vectors import vector_entries
+from featurelab.session import ensure_checkpoint_dir
 
 
 def token_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -67,11 +68,14 @@ def hashed_term_counts(df: DataFrame, id_col: str, text_col: str, num_features:
 def hashed_tf_idf(df: DataFrame, id_col: str, text_col: str, num_features: int) -> DataFrame:
     """Hashed counts weighted by IDF learned from the same documents: ``(id, bucket, tf_idf)``.
 
-    One aggregation pass counts the documents (non-null text) and, per bucket, the documents
-    using it; the ``num_features`` weights (a bound fixed by the caller) are then applied as a
-    literal array in a map-only pass, with no join.
+    The documents are tokenised and hashed once and their sparse entries checkpointed (a compact
+    table, smaller than the text), cutting the lineage so neither pass reads or tokenises the
+    text again. One aggregation pass counts the documents (non-null text) and, per bucket, the
+    documents using it; the ``num_features`` weights (a bound fixed by the caller) are then
+    applied as a literal array in a map-only pass, with no join.
     """
-    docs = _hashed_documents(df, id_col, text_col, num_features)
+    ensure_checkpoint_dir(df.sparkSession)
+    docs = _hashed_documents(df, id_col, text_col, num_features).checkpoint()
     # each document contributes a marker (-1) plus each bucket it uses
     marks = docs.select(F.explode_outer(F.concat(F.array(F.lit(-1)), F.transform("_entries", lambda e: e["index"]))).alias("b"))
     counts = {r["b"]: r["count"] for r in marks.groupBy("b").count().collect()}
