@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.sources import feeds
+from featurelab.sources import feeds, snapshots
 from featurelab.streaming.runs import append_with_batch_id, file_stream, run_until_caught_up
 
 
@@ -88,11 +88,32 @@ def hourly_movie_counts_stream(
     run_until_caught_up(writer)
 
 
-def latest_counts(spark: SparkSession, out_dir: str, key_cols: list[str], count_col: str) -> DataFrame:
+def latest_counts(
+    spark: SparkSession, out_dir: str, key_cols: list[str], count_col: str, compacted_root: str | None = None
+) -> DataFrame:
     """Current value of running counts written as per-batch updates.
 
     Running counts only grow, so the largest value per key is the latest one, and a replayed
-    batch's repeated rows change nothing.
+    batch's repeated rows change nothing. With ``compacted_root`` (see :func:`compact_counts`)
+    only the updates after the newest compacted snapshot are read next to that snapshot.
     """
     updates = spark.read.parquet(out_dir)
+    if compacted_root and snapshots.committed_snapshots(spark, compacted_root):
+        snap = snapshots.read_latest(spark, compacted_root)
+        upto = snap.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            updates = updates.where(F.col("batch_id") > F.lit(upto))
+        updates = updates.select(*key_cols, count_col, "batch_id").unionByName(snap.select(*key_cols, count_col, "batch_id"))
     return updates.groupBy(*key_cols).agg(F.max(count_col).alias(count_col))
+
+
+def compact_counts(spark: SparkSession, out_dir: str, key_cols: list[str], count_col: str, compacted_root: str) -> str:
+    """Commit the current counts as the next snapshot under ``compacted_root``.
+
+    Readers passing the same root to :func:`latest_counts` then read this snapshot plus only the
+    batches appended after it, so the cost of a read stops growing with the stream's age. The
+    update folder itself is left untouched.
+    """
+    upto = spark.read.parquet(out_dir).agg(F.max("batch_id")).first()[0]
+    current = latest_counts(spark, out_dir, key_cols, count_col, compacted_root)
+    return snapshots.commit(current.withColumn("batch_id", F.lit(upto).cast("bigint")), compacted_root)

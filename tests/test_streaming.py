@@ -65,3 +65,18 @@ def test_word_count_stream_matches_batch(spark, tmp_path):
     got = SF.latest_counts(spark, out, ["word"], "count")
     want = word_counts(spark.createDataFrame(everything, schema), "text")
     assert rows_of(got) == rows_of(want)
+
+
+def test_compacted_counts_equal_the_full_log(spark, tmp_path):
+    landing, out, ckpt, compacted = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "compacted"))
+    schema = "review_id bigint, text string, created_at timestamp"
+    # Made-up review texts for the test.
+    batches = [[(1, "a b a", T0)], [(2, "b c", T0)], [(3, "a", T0)]]
+    for i, b in enumerate(batches):
+        spark.createDataFrame(b, schema).write.mode("append").parquet(landing)
+        SR.word_count_stream(spark, landing, out, ckpt, schema)
+        if i == 1:
+            SF.compact_counts(spark, out, ["word"], "count", compacted)
+    full = rows_of(SF.latest_counts(spark, out, ["word"], "count"))
+    assert rows_of(SF.latest_counts(spark, out, ["word"], "count", compacted)) == full
+    assert dict((w, c) for w, c in full) == {"a": 3, "b": 2, "c": 1}
