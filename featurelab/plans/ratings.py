@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -104,12 +105,19 @@ def als_train_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).alias("test_rows"),
     ).first()
     scored = R.predict(model, test).agg(F.count(F.lit(1)).alias("n"), ST.rmse("rating", "prediction").alias("rmse")).first()
-    R.recommend_items(model, TOP_K).write.parquet(f"{out}/items_for_users")
-    R.recommend_users(model, TOP_K).write.parquet(f"{out}/users_for_items")
     users = RL.smallest_keys(train, "user_id", SUBSET_SIZE)
     items = RL.smallest_keys(train, "movie_id", SUBSET_SIZE)
-    R.recommend_items(model, TOP_K, users).write.parquet(f"{out}/items_for_user_subset")
-    R.recommend_users(model, TOP_K, items).write.parquet(f"{out}/users_for_item_subset")
+    outputs = {
+        "items_for_users": R.recommend_items(model, TOP_K),
+        "users_for_items": R.recommend_users(model, TOP_K),
+        "items_for_user_subset": R.recommend_items(model, TOP_K, users),
+        "users_for_item_subset": R.recommend_users(model, TOP_K, items),
+    }
+    # independent writes: submitted together so their stages share the cluster
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(df.write.parquet, f"{out}/{name}") for name, df in outputs.items()]
+        for job in done:
+            job.result()
     record = {"split_seed": SPLIT_SEED, "test_fraction": TEST_FRACTION, "als_seed": ALS_SEED}
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(f"{out}/split")
     labelled.unpersist()
