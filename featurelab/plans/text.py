@@ -27,8 +27,9 @@ def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    docs = _reviews(spark, tables_dir).where(F.col("text").isNotNull())
-    return docs, docs.count()
+    """Reviews with text, and their number (counted on the scan itself, before any reshuffle)."""
+    n_docs = read_table(spark, tables_dir, "reviews").where(F.col("text").isNotNull()).count()
+    return _reviews(spark, tables_dir).where(F.col("text").isNotNull()), n_docs
 
 
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
