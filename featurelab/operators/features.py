@@ -193,10 +193,21 @@ def fit_pca(df: DataFrame, col: str, dims: int, k: int) -> np.ndarray:
 
 
 def project(col: str, components: np.ndarray) -> Column:
-    """Dot product of the (uncentred) vector with each component."""
+    """Dot product of the (uncentred) vector with each component.
+
+    Narrow vectors get one unrolled multiply-add expression per component (compiled code);
+    wide ones use an array lambda, since compiling hundreds of inlined weights would cost more
+    than the projection itself.
+    """
     x = F.col(col)
+    dims = components.shape[1] if components.ndim == 2 else 0
     out = []
     for comp in components:
+        if dims > _UNROLL_LIMIT:
+            weights = F.array(*[F.lit(float(w)) for w in comp])
+            products = F.zip_with(x, weights, lambda a, b: a * b)
+            out.append(F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v))
+            continue
         expr = None
         for i, w in enumerate(comp):
             term = x[i] * F.lit(float(w))
