@@ -121,3 +121,14 @@ def test_snapshot_commit_skips_an_unfinished_write(spark, tmp_path):
     path = snapshots.commit(spark.range(5), root)
     assert path.endswith("snapshot=000000003")
     assert snapshots.read_latest(spark, root).count() == 5
+
+
+def test_scratch_paths_live_under_the_session_checkpoint_folder(spark):
+    from featurelab.session import checkpoint_base, scratch_path
+
+    base = checkpoint_base(spark)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        assert base == configured.rstrip("/")
+    a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert a.startswith(base + "/job-") and a != b
