@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from featurelab.llm.words import Memo, as_bytes, coded, mixed, word_codes
 
 #: Lexicon parts hold 1, 1/2, 1/4 ... of the words, this many parts of each size.
-SIZES, PARTS = 10, 16
+SIZES, PARTS = 12, 32
 #: An inverse document frequency between these keeps a word: in 10% to 0.1% of the documents.
 LEAST_IDF, MOST_IDF = float(np.log(10)), float(np.log(1000))
 
@@ -56,7 +56,7 @@ def lexicon(df: DataFrame, text_col: str, least_idf: float = LEAST_IDF, most_idf
 
 
 class Fingerprints:
-    """Computes fingerprints, as arrays of 16-bit hashes, by a lexicon."""
+    """Computes fingerprints, as arrays of 8-bit hashes, by a lexicon."""
 
     def __init__(self, words: np.ndarray):
         self.codes, self.lexicon = word_codes(), frozenset(words.view(np.uint64).tolist())
@@ -79,7 +79,7 @@ class Fingerprints:
             for s in range(SIZES):
                 held = (draws & np.uint64((1 << s) - 1)) == 0
                 hashes[s] = np.where(held, value, np.uint64(0)).sum(axis=0)
-        return np.where(hashes == 0, 0, (mixed(hashes) >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
+        return np.where(hashes == 0, 0, mixed(hashes) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -92,7 +92,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     if np.array_equal(a, b):
         return 1.0
     used = (a != 0) | (b != 0)
-    sparse = used.sum(axis=1) <= PARTS * 3 // 4
+    sparse = used.sum(axis=1) <= PARTS * 7 // 8
     sparse &= used.any(axis=1)
     if not sparse.any():
         sparse = np.arange(SIZES) == np.flatnonzero(used.any(axis=1)).max(initial=0)
@@ -100,7 +100,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def as_text(fingerprint: np.ndarray) -> str:
-    return fingerprint.astype(">u2").tobytes().hex()
+    return fingerprint.tobytes().hex()
 
 
 def fingerprinted(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
