@@ -117,10 +117,10 @@ def near_duplicate_groups(
     sets = _similar_sets(docs, sketches, nodes, shingle, percent)
 
     # Compare all sets with a rare token with one of them, then whatever is not connected by that.
-    index = stored(sets.select("node", "whole", F.explode("first_order").alias("token")), "shingle-index")
-    links = _links(sets, _with_pivot(index), percent)
+    index = _index(sets, percent)
+    links = _links(sets, index.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), percent)
     labels = connected_components(links)
-    rest = _links(sets, _not_connected(index, labels), percent)
+    rest = _links(sets, _not_connected(index, labels, percent), percent)
     if not rest.isEmpty():
         labels = connected_components(links.unionByName(rest))
 
@@ -140,9 +140,10 @@ def near_duplicate_groups(
 
 
 def _similar_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Sets with enough tokens in common with others: node, n, whole, tokens and the heads to search by.
+    """Sets with enough tokens in common with others: node, n, central, tokens and the heads to search by.
 
-    ``whole`` is the part of the set that others share too. ``tokens`` leaves out what no other set has.
+    ``central`` is high for a text whose tokens occur in many others, as the original of many near
+    copies. ``tokens`` leaves out what no other set has.
     """
     # A token occurs once in a set, so even one in every document is a small part of these rows.
     of_token = Window.partitionBy("token")
@@ -184,7 +185,7 @@ def _similar_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, shingl
         sets.select(
             "node",
             "n",
-            (F.size("ranked") / F.col("n")).alias("whole"),
+            (F.aggregate("ranked", F.lit(0.0), lambda total, x: total + F.log2(x["sets"])) / F.col("n")).alias("central"),
             F.col("ranked.token").alias("tokens"),
             F.slice(F.col("ranked.token"), F.lit(1), F.col("head")).alias("first_order"),
             *[other_order(k).alias(f"order_{k}") for k in range(_FURTHER_ORDERS)],
@@ -193,26 +194,51 @@ def _similar_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, shingl
     )
 
 
-def _with_pivot(index: DataFrame) -> DataFrame:
-    """Pairs of each set with the one that is most whole among those with the same token."""
-    pivots = stored(
+def _index(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets by the tokens of their heads: token, node, n, solid and pivot, the most central set with that token.
+
+    Tokens that only one set has are left out, and one stands for all that occur in the same sets.
+    """
+    heads = stored(
+        sets.select("node", "n", F.size("tokens").alias("solid"), "central", F.posexplode("first_order").alias("place", "token")),
+        "shingle-heads",
+    )
+    # The larger the smallest set with a token is, the shorter are the heads that must share one.
+    smallest = heads.groupBy("token").agg(F.min("n").alias("least_n"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    partner = F.greatest("least_n", _common(F.col("n"), percent))
+    needed = F.ceil((F.col("n") + partner) * F.lit(percent) / F.lit(100 + percent))
+    index = stored(
+        heads.join(stored(smallest.drop("sets"), "shingle-smallest"), "token").where(F.col("place") <= F.col("solid") - needed),
+        "shingle-short-heads",
+    )
+    tokens = (
         index.groupBy("token")
-        .agg(F.max(F.struct("whole", "node"))["node"].alias("b"), F.count(F.lit(1)).alias("sets"))
+        .agg(
+            F.max(F.struct("central", "node"))["node"].alias("pivot"),
+            F.count(F.lit(1)).alias("sets"),
+            *[F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members_{k}") for k in range(2)],
+        )
         .where("sets > 1")
-        .select("token", "b"),
-        "shingle-pivots",
+        .groupBy("sets", "members_0", "members_1")
+        .agg(F.min(F.struct("token", "pivot")).alias("chosen"))
     )
-    return index.join(pivots, "token").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    index = index.join(stored(tokens.select("chosen.*"), "shingle-tokens"), "token")
+    return stored(index.select("token", "node", "n", "solid", "pivot"), "shingle-index")
+
+
+def _may_be_similar(common: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets that add up to ``sizes`` tokens and have ``common`` ones in common, at most, can link."""
+    return common * F.lit(100 + percent) >= sizes * F.lit(percent)
 
 
-def _not_connected(index: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of sets with the same token that have different labels.
+def _not_connected(index: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets with the same token that have different labels and may still be similar.
 
     One set of each such pair is outside the token's most frequent label, so only those are
     joined with the others.
     """
     labelled = stored(
-        index.join(labels, "node", "left").select("token", "node", F.coalesce("label", "node").alias("label")),
+        index.join(labels, "node", "left").select("token", "node", "n", "solid", F.coalesce("label", "node").alias("label")),
         "shingle-labelled",
     )
     largest = stored(
@@ -224,12 +250,13 @@ def _not_connected(index: DataFrame, labels: DataFrame) -> DataFrame:
         .select("token", "largest"),
         "shingle-largest",
     )
-    few = labelled.join(largest, "token").where("label != largest")
-    few = stored(few.select("token", F.col("node").alias("few"), F.col("label").alias("few_label")), "shingle-few")
+    few = labelled.join(largest, "token").where("label != largest").drop("largest")
+    few = stored(few.select("token", *[F.col(c).alias(f"few_{c}") for c in ("node", "n", "solid", "label")]), "shingle-few")
     return (
         few.join(labelled, "token")
         .where("label != few_label")
-        .select(F.least("few", "node").alias("a"), F.greatest("few", "node").alias("b"))
+        .where(_may_be_similar(F.least("n", "few_n", "solid", "few_solid"), F.col("n") + F.col("few_n"), percent))
+        .select(F.least("few_node", "node").alias("a"), F.greatest("few_node", "node").alias("b"))
         .distinct()
     )
 
@@ -239,12 +266,9 @@ def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     left = sets.select(*[F.col(c).alias(f"a_{c}") for c in sets.columns])
     right = sets.select(*[F.col(c).alias(f"b_{c}") for c in sets.columns])
     both = stored(pairs, "shingle-pairs").join(left, F.col("a") == F.col("a_node")).join(right, F.col("b") == F.col("b_node"))
-    limit = F.lit(percent)
-    near_in_size = F.least("a_n", "b_n") * F.lit(100) >= F.greatest("a_n", "b_n") * limit
     in_all_orders = [F.arrays_overlap(f"a_order_{k}", f"b_order_{k}") for k in range(_FURTHER_ORDERS)]
-    both = both.where(near_in_size)
     for shares in in_all_orders:
         both = both.where(shares)
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    similar = common * F.lit(100) >= (F.col("a_n") + F.col("b_n") - common) * limit
+    similar = _may_be_similar(common, F.col("a_n") + F.col("b_n"), percent)
     return stored(both.where(similar).select("a", "b"), "shingle-links")
