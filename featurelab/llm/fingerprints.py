@@ -73,12 +73,13 @@ class Fingerprints:
             placed = mixed(coded(words, self.codes) + np.arange(len(words), dtype=np.uint64))
             hashes[0] = mixed(np.uint64(len(words)) + placed.sum(dtype=np.uint64, keepdims=True)) + np.arange(PARTS, dtype=np.uint64)
         else:
-            # A word is in part k of size s if its k-th draw has s zero bits at least.
-            draws = mixed(known[:, None] + np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            value = mixed(known)[:, None]
+            # A word is in part k of size s if its k-th draw ends in s zero bits at least.
+            draws = mixed(known[:, None] + np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).ravel()
+            part, value = np.tile(np.arange(PARTS), len(known)), np.repeat(mixed(known), PARTS)
             for s in range(SIZES):
-                held = (draws & np.uint64((1 << s) - 1)) == 0
-                hashes[s] = np.where(held, value, np.uint64(0)).sum(axis=0)
+                np.add.at(hashes[s], part, value)
+                held = (draws >> np.uint64(s)) & np.uint64(1) == 0
+                draws, part, value = draws[held], part[held], value[held]
         return np.where(hashes == 0, 0, mixed(hashes) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
 
 
