@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.storage import stored
 from featurelab.llm.token_files import SPLIT_PATTERN
+from featurelab.llm.words import sliced
 
 #: Texts over this many code points are cut; neighbouring chunks share the overlap.
 CHUNK, OVERLAP = 50_000, 2_000
@@ -38,7 +39,7 @@ def _encoded(rank_lines: bytes, names: list[str]):
 
     def run(batches):
         encoder = _encoder(rank_lines)
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [encoder.encode_to_numpy(text or "", disallowed_special=()) for text in batch.column(batch.num_columns - 1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])
             flat = np.concatenate([np.empty(0, np.int32), *(x.view(np.int32) for x in ids)])
@@ -54,7 +55,7 @@ def _boundaries(batches):
     The last two ends of a chunk that the text goes on after are left out: more text could move them.
     """
     pieces = regex.compile(SPLIT_PATTERN)
-    for batch in batches:
+    for batch in sliced(batches):
         ends = []
         for start, length, text in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
             found = [start + m.end() for m in pieces.finditer(text)]
@@ -122,7 +123,7 @@ def decode(df: DataFrame, id_col: str, tokens_col: str, rank_lines: bytes) -> Da
         parts = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             parts[rank] = token
-        for batch in batches:
+        for batch in sliced(batches):
             lists = batch.column(1)
             ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
             texts = [b"".join(map(parts.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]

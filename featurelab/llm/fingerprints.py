@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.words import Memo, as_bytes, coded, mixed, word_codes
+from featurelab.llm.words import Memo, as_bytes, coded, mixed, sliced, word_codes
 
 #: Lexicon parts hold 1, 1/2, 1/4 ... of the words, this many parts of each size.
 SIZES, PARTS = 12, 32
@@ -34,7 +34,7 @@ def _document_counts(batches):
         counts.clear()
         return pa.RecordBatch.from_arrays([pa.array(c) for c in table], ["word", "documents"])
 
-    for batch in batches:
+    for batch in sliced(batches):
         for text in as_bytes(batch.column(0)):
             counts.update(map(codes.__getitem__, set((text or b"").lower().split())))
             if len(counts) > _HELD * 5:
@@ -74,12 +74,11 @@ class Fingerprints:
             hashes[0] = mixed(np.uint64(len(words)) + placed.sum(dtype=np.uint64, keepdims=True)) + np.arange(PARTS, dtype=np.uint64)
         else:
             # A word is in part k of size s if its k-th draw ends in s zero bits at least.
-            draws = mixed(known[:, None] + np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).ravel()
-            part, value = np.tile(np.arange(PARTS), len(known)), np.repeat(mixed(known), PARTS)
-            for s in range(SIZES):
-                np.add.at(hashes[s], part, value)
-                held = (draws >> np.uint64(s)) & np.uint64(1) == 0
-                draws, part, value = draws[held], part[held], value[held]
+            draws = mixed(known[:, None] + np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            zeros = np.minimum(np.bitwise_count(~draws & (draws - np.uint64(1))), SIZES - 1).astype(np.int64)
+            value = np.broadcast_to(mixed(known)[:, None], draws.shape)
+            np.add.at(hashes.reshape(-1), (zeros * PARTS + np.arange(PARTS)).ravel(), value.ravel())
+            hashes = np.cumsum(hashes[::-1], axis=0, dtype=np.uint64)[::-1]
         return np.where(hashes == 0, 0, mixed(hashes) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
 
 
@@ -115,7 +114,7 @@ def fingerprinted(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def run(batches):
         fingerprints = Fingerprints(words)
-        for batch in batches:
+        for batch in sliced(batches):
             told = [as_text(fingerprints.of(text)) for text in as_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(told, pa.string())], [id_col, "fingerprint"])
 
@@ -161,7 +160,7 @@ def half_edited(df: DataFrame, id_col: str, text_col: str, blocks: int) -> DataF
         fingerprints = Fingerprints(words)
         known = Memo(fingerprints.of, 4)
         row = None
-        for batch in batches:
+        for batch in sliced(batches):
             told = []
             for id_, text, follows in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 text = text or b""

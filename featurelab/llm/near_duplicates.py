@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.components import connected_components
 from featurelab.llm.storage import by_size, stored
-from featurelab.llm.words import as_bytes, coded, ngrams, word_codes
+from featurelab.llm.words import as_bytes, coded, ngrams, sliced, word_codes
 
 #: The first order's head is longer by this part of the set, and so holds more common tokens.
 _SLACK = 8
@@ -49,7 +49,7 @@ def _sketches(size: int, percent: int):
 
     def run(batches):
         codes = word_codes()
-        for batch in batches:
+        for batch in sliced(batches):
             node, count, heads = [], [], []
             for text in as_bytes(batch.column(1)):
                 tokens = shingle_set(text, size, codes)
@@ -70,7 +70,7 @@ def _sets(size: int):
 
     def run(batches):
         codes = word_codes()
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [shingle_set(text, size, codes) for text in as_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)], ["node", "n", "tokens"]

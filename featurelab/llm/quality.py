@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.words import Memo, as_bytes, coded, ngrams
+from featurelab.llm.words import Memo, as_bytes, coded, ngrams, sliced
 
 #: The model is fitted on this many labelled texts at most, chosen by a hash of their ids.
 SAMPLE = 10_000
@@ -120,7 +120,7 @@ def fit_quality(df: DataFrame, id_col: str, text_col: str, labels: DataFrame, la
 
     def featured(batches):
         features = TextFeatures()
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [features.of(text) for text in as_bytes(batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.list_(pa.int32()))], ["order", "good", "features"])
 
@@ -148,7 +148,7 @@ def score_quality(df: DataFrame, id_col: str, text_col: str, model: QualityModel
 
     def scored(batches):
         features = TextFeatures()
-        for batch in batches:
+        for batch in sliced(batches):
             scores = [model.score(features.of(text)) for text in as_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], [id_col, "score"])
 

@@ -7,6 +7,7 @@ reader can pick documents by id, or read lengths and offsets alone.
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.llm.words import Memo
+from featurelab.llm.words import Memo, sliced
 
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
 
@@ -24,29 +25,39 @@ ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: A space between two words always starts a match of the pattern, so texts can be taken apart there.
+_WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write bytes as: printable ones stay, others follow from 256."""
+    others = [b for b in range(256) if b == 32 or not chr(b).isprintable()]
+    return {b: chr(256 + others.index(b)) if b in others else chr(b) for b in range(256)}
+
+
 class TextEncoder:
-    """Encodes texts by a byte-level BPE tokenizer file, asking the tokenizer for new pieces only."""
+    """Encodes texts by a byte-level BPE tokenizer file, asking the tokenizer's model for new words only."""
 
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
-        self.pieces = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, bytes] = {}
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.pieces, self.words = Memo(self._piece, 200_000), Memo(lambda word: self._text(f" {word}"), 300_000)
         self.end = np.int32(end_id).tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        return np.array([token.id for token in self.model.tokenize(letters)], np.int32).tobytes()
+
+    def _text(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
+
     def encode(self, text: str | None) -> bytes:
-        """The text's ids and the end id as 32-bit integers."""
-        pieces = self.pieces.findall(text or "")
-        new = list(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) > 400_000:
-                self.known.clear()
-                new = list(set(pieces))
-            for piece, told in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(told.ids, np.int32).tobytes()
-        return b"".join([*map(self.known.__getitem__, pieces), self.end])
+        """The text's ids and the end id as 32-bit integers. Names of special tokens are ordinary text."""
+        first, *words = _WORD_BREAK.split(text or "")
+        return b"".join([self._text(first), *map(self.words.__getitem__, words), self.end])
 
 
 def write_token_files(df: DataFrame, id_col: str, text_col: str, path: str, tokenizer_json: str, end_id: int = 2) -> None:
@@ -62,7 +73,7 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, path: str, toke
     def run(batches):
         encoder = TextEncoder(tokenizer_json, end_id)
         part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [encoder.encode(text) for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -98,7 +109,7 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
     """(id, start, n_tokens, ids_crc32) of a table from ``read_tokens``: checksums of the ids as little-endian 32-bit integers."""
 
     def run(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             lists = batch.column(3)
             ends = lists.offsets.to_numpy()
             ids = memoryview(np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), "<i4")).cast("B")

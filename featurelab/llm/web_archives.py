@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm.storage import stored
+from featurelab.llm.words import sliced
 
 #: Bytes of a record's block before it is continued in another record.
 SEGMENT = 32 << 10
@@ -78,7 +79,7 @@ def write_archives(df: DataFrame, id_col: str, url_col: str, html_col: str, path
     revisits = stored(digests.join(firsts, "same").where("id != refers_to").select("id", "refers_to"), "revisits")
 
     def written(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             records = [r for page in zip(*(c.to_pylist() for c in batch.columns)) for r in page_records(*page, date)]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
@@ -139,7 +140,7 @@ def unframed(block: bytes) -> tuple[bytes, int]:
 
 
 def _opened(batches):
-    for batch in batches:
+    for batch in sliced(batches):
         bodies = [unframed(block) for block in batch.column("block").to_pylist()]
         told = batch.column("digest").to_pylist()
         for kind, digest, (payload, _) in zip(batch.column("type").to_pylist(), told, bodies):

@@ -57,6 +57,13 @@ def ngrams(codes: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
+def sliced(batches, rows: int = 500):
+    """The same rows in smaller batches, so that what is computed from one stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def as_bytes(column: pa.Array) -> list[bytes | None]:
     """A text column's values as UTF-8 bytes, without decoding them."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
