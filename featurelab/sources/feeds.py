@@ -62,6 +62,12 @@ def good_ratings(parsed: DataFrame, id_col: str = "feed_id") -> DataFrame:
     return parsed.where("good").select(id_col, *RATING_COLUMNS)
 
 
+def is_late(delay_seconds: int) -> Column:
+    """Whether a line arrived (``received_at``) more than ``delay_seconds`` after its own time ``ts``."""
+    micros = (F.col("ts").cast("decimal(38,0)") + F.lit(delay_seconds)) * F.lit(1_000_000)
+    return F.unix_micros("received_at").cast("decimal(38,0)") > micros
+
+
 def quarantined(parsed: DataFrame, id_col: str = "feed_id", line_col: str = "line") -> DataFrame:
     return parsed.where(~F.col("good")).select(id_col, line_col, "reason")
 

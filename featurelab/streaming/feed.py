@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from featurelab.sources import feeds, snapshots
 from featurelab.streaming.runs import append_with_batch_id, file_stream, run_until_caught_up
 
+#: Seconds after its own time at which a line still counts in its hour, and is still told from one sent again.
+COUNTED_DELAY, RESENT_DELAY = 2 * 3600, 72 * 3600
+
 
 def ingest_feed_stream(
     spark: SparkSession,
@@ -64,22 +67,22 @@ def hourly_movie_counts_stream(
     out_dir: str,
     checkpoint_dir: str,
     schema,
-    lateness: str = "2 hours",
-    max_files_per_trigger: int | None = None,
+    lateness_seconds: int = COUNTED_DELAY,
 ) -> None:
-    """Count good ratings per movie and event hour; lines later than the watermark are dropped.
+    """Count good ratings per movie and event hour, without lines that arrive too late.
 
     The event time is the line's own timestamp (lines without one have no event hour and are
-    not counted). State is kept per open (movie, hour) window and dropped once the watermark,
-    the latest event time seen minus ``lateness``, passes the window's end. Each micro-batch
+    not counted). A line is late when it was received more than ``lateness_seconds`` after that, so
+    the counts do not depend on how lines are grouped on arrival. State is kept per open (movie, hour) window and dropped once the watermark,
+    the latest event time seen minus the lateness, passes the window's end. Each micro-batch
     appends the windows it changed, with their running counts and its batch id.
     """
 
-    stream = file_stream(spark.readStream, "parquet", source_dir, schema, max_files_per_trigger)
-    good = feeds.good_ratings(feeds.parse_rating_lines(stream.select("feed_id", "line")))
-    timed = good.where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
+    stream = file_stream(spark.readStream, "parquet", source_dir, schema, None)
+    good = feeds.parse_rating_lines(stream.select("feed_id", "line", "received_at")).where("good and ts is not null")
+    timed = good.where(~feeds.is_late(lateness_seconds)).withColumn("event_time", F.timestamp_seconds("ts"))
     counts = (
-        timed.withWatermark("event_time", lateness)
+        timed.withWatermark("event_time", f"{lateness_seconds} seconds")
         .groupBy("movie_id", F.window("event_time", "1 hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("ratings"))
         .select("movie_id", F.col("hour.start").alias("event_hour"), "ratings")
@@ -88,6 +91,32 @@ def hourly_movie_counts_stream(
     run_until_caught_up(writer)
 
 
+def distinct_ratings_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, schema, lateness_seconds: int = RESENT_DELAY
+) -> None:
+    """Append good ratings to a Parquet folder, each once even if its line is sent again.
+
+    Lines received more than ``lateness_seconds`` after their own time are left out, which is as long
+    as lines seen are remembered. A line without a time cannot be told from a new rating and stays.
+    """
+
+    def good():
+        stream = file_stream(spark.readStream, "parquet", source_dir, schema, None)
+        return feeds.parse_rating_lines(stream.select("line", "received_at")).where("good")
+
+    # An hour more than needed, as the watermark follows the newest line's own clock.
+    timed = (
+        good()
+        .where("ts is not null")
+        .where(~feeds.is_late(lateness_seconds))
+        .withColumn("event_time", F.timestamp_seconds("ts"))
+        .withWatermark("event_time", f"{lateness_seconds + 3600} seconds")
+        .dropDuplicates([*feeds.RATING_COLUMNS, "event_time"])
+    )
+    rows = timed.select(feeds.RATING_COLUMNS).unionByName(good().where("ts is null").select(feeds.RATING_COLUMNS))
+    run_until_caught_up(rows.writeStream.format("parquet").outputMode("append").option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+
+
 def latest_counts(
     spark: SparkSession, out_dir: str, key_cols: list[str], count_col: str, compacted_root: str | None = None
 ) -> DataFrame:

@@ -35,17 +35,32 @@ def test_feed_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     assert sorted(r.feed_id for r in quarantined) == [3, 4, 7, 8, 10]
 
 
-def test_hourly_counts_drop_late_lines(spark, tmp_path):
+def test_hourly_counts_leave_out_late_lines_only(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
-    base = 1740830400  # 2025-03-01 12:00 UTC
-    first = [(1, f"1::10::4::{base + 10 * 3600}", T0), (2, f"2::10::4::{base + 10 * 3600 + 60}", T0)]
-    # arrives after the watermark (10h - 2h) has passed its hour: dropped
-    late = [(3, f"3::10::4::{base}", T0), (4, f"4::10::4::{base + 10 * 3600 + 120}", T0)]
-    for delivery in (first, late):
-        spark.createDataFrame(delivery, FEED_SCHEMA).write.mode("append").parquet(landing)
+    noon = 1740830400  # T0 in epoch seconds
+    # Made-up lines for the test: (minutes after noon of the rating, minutes after noon of its arrival).
+    times = [(0, 5), (30, 31), (60, 180), (59, 180), (200, 201), (90, 210), (89, 210), (150, 260)]
+    lines = [(k, f"{k}::10::4::{noon + 60 * own}", T0 + dt.timedelta(minutes=seen)) for k, (own, seen) in enumerate(times)]
+    for start in (0, 4):
+        # several files a delivery
+        spark.createDataFrame(lines[start : start + 4], FEED_SCHEMA).repartition(4).write.mode("append").parquet(landing)
         SF.hourly_movie_counts_stream(spark, landing, out, ckpt, FEED_SCHEMA)
-    counts = {(r.movie_id, r.event_hour): r.ratings for r in SF.latest_counts(spark, out, ["movie_id", "event_hour"], "ratings").collect()}
-    assert counts == {(10, dt.datetime(2025, 3, 1, 22, 0)): 3}
+    counts = {r.event_hour.hour: r.ratings for r in SF.latest_counts(spark, out, ["movie_id", "event_hour"], "ratings").collect()}
+    assert counts == {12: 2, 13: 2, 14: 1, 15: 1}
+
+
+def test_lines_sent_again_are_dropped(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    noon = 1740830400
+    later = T0 + dt.timedelta(hours=70)
+    # Made-up lines for the test: one sent three times, one late, one without a time sent twice.
+    first = [(1, f"1::10::4::{noon}", T0), (2, f"1::10::4.0::{noon}", T0), (3, "2::10::5", T0)]
+    second = [(4, f"1::10::4::{noon}", later), (5, f"3::10::2::{noon - 72000}", later), (6, "2::10::5", later)]
+    for delivery in (first, second, []):
+        if delivery:
+            spark.createDataFrame(delivery, FEED_SCHEMA).write.mode("append").parquet(landing)
+        SF.distinct_ratings_stream(spark, landing, out, ckpt, FEED_SCHEMA)
+    assert rows_of(spark.read.parquet(out)) == [(1, 10, 4.0, noon), (2, 10, 5.0, None), (2, 10, 5.0, None)]
 
 
 def test_word_count_stream_matches_batch(spark, tmp_path):
