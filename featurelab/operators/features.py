@@ -150,9 +150,9 @@ def fit_std(df: DataFrame, col: str, dims: int) -> list[float]:
 
 
 def scale_by_std(col: str, std: Sequence[float]) -> Column:
-    """Divide each element by its position's deviation; a zero-deviation position becomes 0."""
+    """Divide each element by its position's deviation; a zero-deviation position becomes 0, NaN stays NaN."""
     s = _literal_array(std)
-    return F.transform(F.col(col), lambda v, i: F.when(s[i] == 0.0, F.lit(0.0)).otherwise(v / s[i]))
+    return F.transform(F.col(col), lambda v, i: F.when(F.isnan(v), v).when(s[i] == 0.0, F.lit(0.0)).otherwise(v / s[i]))
 
 
 def fit_min_max(df: DataFrame, col: str, dims: int) -> tuple[list[float], list[float]]:
@@ -166,11 +166,11 @@ def fit_min_max(df: DataFrame, col: str, dims: int) -> tuple[list[float], list[f
 
 
 def min_max_scale(col: str, lo: Sequence[float], hi: Sequence[float]) -> Column:
-    """``(x - lo) / (hi - lo)`` per position, 0.5 where ``hi == lo``; not clipped."""
+    """``(x - lo) / (hi - lo)`` per position, 0.5 where ``hi == lo``; not clipped, NaN stays NaN."""
     lo_a, hi_a = _literal_array(lo), _literal_array(hi)
     return F.transform(
         F.col(col),
-        lambda v, i: F.when(hi_a[i] == lo_a[i], F.lit(0.5)).otherwise((v - lo_a[i]) / (hi_a[i] - lo_a[i])),
+        lambda v, i: F.when(F.isnan(v), v).when(hi_a[i] == lo_a[i], F.lit(0.5)).otherwise((v - lo_a[i]) / (hi_a[i] - lo_a[i])),
     )
 
 
@@ -193,24 +193,11 @@ def fit_pca(df: DataFrame, col: str, dims: int, k: int) -> np.ndarray:
 
 
 def project(col: str, components: np.ndarray) -> Column:
-    """Dot product of the (uncentred) vector with each component.
-
-    Narrow vectors get one unrolled multiply-add expression per component (compiled code);
-    wide ones use an array lambda, since compiling hundreds of inlined weights would cost more
-    than the projection itself.
-    """
-    x = F.col(col)
-    dims = components.shape[1] if components.ndim == 2 else 0
+    """Dot product of the (uncentred) vector with each component; null for a vector of another length."""
     out = []
     for comp in components:
-        if dims > _UNROLL_LIMIT:
-            weights = F.array(*[F.lit(float(w)) for w in comp])
-            products = F.zip_with(x, weights, lambda a, b: a * b)
-            out.append(F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v))
-            continue
-        expr = None
-        for i, w in enumerate(comp):
-            term = x[i] * F.lit(float(w))
-            expr = term if expr is None else expr + term
-        out.append(expr)
-    return F.array(*out)
+        weights = F.array(*[F.lit(float(w)) for w in comp])
+        products = F.zip_with(F.col(col), weights, lambda a, b: a * b)
+        out.append(F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v))
+    whole = F.size(col) == F.lit(components.shape[1] if components.ndim == 2 else 0)
+    return F.when(whole, F.array(*out))

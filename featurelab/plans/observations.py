@@ -190,7 +190,7 @@ st AS (SELECT pos, stddev_samp(v) AS s FROM long GROUP BY pos),
 agg AS (SELECT list(s ORDER BY pos) AS s FROM st)
 SELECT obs_id,
     CASE WHEN features IS NULL THEN NULL
-         ELSE list_transform(features, lambda x, i: CASE WHEN s[i] = 0 THEN 0.0 ELSE x / s[i] END) END AS features
+         ELSE list_transform(features, lambda x, i: CASE WHEN CAST(x AS VARCHAR) = 'nan' THEN x WHEN s[i] = 0 THEN 0.0 ELSE x / s[i] END) END AS features
 FROM observations, agg"""
 
 MIN_MAX_SQL = f"""
@@ -200,7 +200,7 @@ st AS (SELECT pos, min(v) AS lo, max(v) AS hi FROM long GROUP BY pos),
 agg AS (SELECT list(lo ORDER BY pos) AS lo, list(hi ORDER BY pos) AS hi FROM st)
 SELECT obs_id,
     CASE WHEN features IS NULL THEN NULL
-         ELSE list_transform(features, lambda x, i: CASE WHEN hi[i] = lo[i] THEN 0.5 ELSE (x - lo[i]) / (hi[i] - lo[i]) END) END
+         ELSE list_transform(features, lambda x, i: CASE WHEN CAST(x AS VARCHAR) = 'nan' THEN x WHEN hi[i] = lo[i] THEN 0.5 ELSE (x - lo[i]) / (hi[i] - lo[i]) END) END
          AS features
 FROM observations, agg"""
 
