@@ -15,6 +15,7 @@ from featurelab.operators import stats as ST
 from featurelab.plans.tables import read_table, table_path
 from featurelab.session import scratch_path
 from featurelab.sources import feeds, snapshots
+from featurelab.streaming.feed import COUNTED_DELAY
 
 SPLIT_SEED = 7
 TEST_FRACTION = 0.2
@@ -42,14 +43,24 @@ def rating_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_feed_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """The ratings history merged with the parsed feed, latest rating per (user, movie), as one snapshot."""
-    parsed = feeds.parse_rating_lines(read_table(spark, tables_dir, "rating_feed").select("feed_id", "line"))
-    merged = feeds.latest_ratings(_ratings(spark, tables_dir), feeds.good_ratings(parsed))
+    """The ratings history merged with the parsed feed, latest rating per (user, movie), as one snapshot.
+
+    With a ``table_root`` that has snapshots, the newest one is the history.
+    """
     root = table_root or scratch_path(spark, "ratings-history")
+    parsed = feeds.parse_rating_lines(read_table(spark, tables_dir, "rating_feed").select("feed_id", "line"))
+    merged = feeds.latest_ratings(snapshots.read_latest_or(spark, root, _ratings(spark, tables_dir)), feeds.good_ratings(parsed))
     snapshots.commit(merged, root)
     return snapshots.read_latest(spark, root)
 
 
+def feed_late_lines(spark: SparkSession, tables_dir: str, delay_seconds: int = COUNTED_DELAY) -> DataFrame:
+    """Good feed lines that arrived too long after their own time to count in the hourly counts."""
+    feed = read_table(spark, tables_dir, "rating_feed").select("feed_id", "line", "received_at")
+    late = feeds.parse_rating_lines(feed).where("good and ts is not null").where(feeds.is_late(delay_seconds))
+    return late.select("feed_id", *feeds.RATING_COLUMNS, "received_at")
+
+
 def distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct user id in ratings."""
     return RL.distinct_keys(_ratings(spark, tables_dir), "user_id")

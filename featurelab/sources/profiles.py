@@ -30,17 +30,25 @@ def _integer_array(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(field).startswith("ARRAY") & all_integers, F.try_variant_get(v, path, "array<bigint>"))
 
 
+def one_json_object(text: Column) -> Column:
+    """The text as a VARIANT if it is one JSON object with nothing but white space around it, else null.
+
+    Spark's JSON reader stops after the first value. So the text must also parse inside a list and
+    inside an object, where anything after the value is an error in one or the other.
+    """
+    inner = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(listed.isNotNull() & F.schema_of_variant(inner).startswith("OBJECT"), inner)
+
+
 def parse_profiles(df: DataFrame, payload_col: str = "payload", id_col: str = "record_id") -> DataFrame:
     """One row per payload: ``id, valid`` and the typed, flattened profile columns.
 
-    A payload is valid when, ignoring white space around it, it is one JSON object. Invalid rows
+    A payload is valid when, ignoring white space around it, it is one JSON object that repeats no key. Invalid rows
     keep only the id, with ``valid = false``.
     """
-    text = F.trim(F.col(payload_col), F.lit(" \t\r\n"))
-    v = F.try_parse_json(text)
-    # Spark's JSON reader stops after the first value, so text after the closing brace is checked here.
-    valid = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & text.endswith("}")
-    parsed = df.select(id_col, payload_col, valid.alias("valid"), v.alias("_v"))
+    parsed = df.select(id_col, payload_col, one_json_object(F.col(payload_col)).alias("_v"))
+    parsed = parsed.withColumn("valid", F.col("_v").isNotNull())
     doc = F.col("_v")
     typed = {
         "person_id": _typed(doc, "$.id", "BIGINT", "bigint"),

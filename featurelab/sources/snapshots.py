@@ -52,6 +52,11 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(snapshot_path(root, snaps[-1]))
 
 
+def read_latest_or(spark: SparkSession, root: str, first: DataFrame) -> DataFrame:
+    """The newest committed snapshot, or ``first`` for a table that has none yet."""
+    return read_latest(spark, root) if committed_snapshots(spark, root) else first
+
+
 def commit(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next snapshot of ``root`` in one write job; returns its path.
 

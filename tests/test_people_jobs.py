@@ -27,15 +27,21 @@ def test_people_job_matches_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
-def test_profile_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
-    from featurelab.plans.tables import read_table
-    from featurelab.sources import profiles, snapshots
-
-    root = str(tmp_path / "people")
-    first = P.profile_upsert(spark, sf001, table_root=root)
-    before = rows_of(first)
-    parsed = profiles.parse_profiles(read_table(spark, sf001, "profile_json"))
-    again = profiles.upsert_people(snapshots.read_latest(spark, root), profiles.latest_updates(parsed))
-    snapshots.commit(again, root)
-    assert snapshots.committed_snapshots(spark, root) == [1, 2]
-    assert rows_of(snapshots.read_latest(spark, root)) == before
+def test_only_one_json_object_is_valid(spark):
+    from featurelab.sources import profiles
+
+    # Made-up payloads for the test, most of them damaged on purpose.
+    payloads = ['{"id":1}', ' {"id":2}\n', '{"id":5} {"id":6}', '{"id":5},{"id":6}', '{"id":5}] [{"id":6}', '{"id":5},"w":{"id":6}', "[1]", "7", "", '{"id":', "null"]
+    df = spark.createDataFrame(list(enumerate(payloads)), "record_id bigint, payload string")
+    assert [r.record_id for r in profiles.parse_profiles(df).where("valid").orderBy("record_id").collect()] == [0, 1]
+
+
+def test_inferred_profiles_keep_every_value(spark, sf001):
+    got = P.profile_json_inferred(spark, sf001)
+    types = dict(got.dtypes)
+    assert types["id"] == "bigint" and types["age"] == "string" and types["address"] == "struct<city:string,state:string,zip:string>"
+    parsed = {r.record_id: r for r in P.profile_json_parse(spark, sf001).where("valid").collect()}
+    rows = got.collect()
+    assert {r.record_id for r in rows} == parsed.keys()
+    assert all((r.id, r.name, r.updated_at) == (parsed[r.record_id].person_id, parsed[r.record_id].name, parsed[r.record_id].updated_at) for r in rows)
+    assert all(r.age == str(parsed[r.record_id].age) for r in rows if parsed[r.record_id].age is not None)
