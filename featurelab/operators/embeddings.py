@@ -27,7 +27,9 @@ def train_word_vectors(
     faster, but Spark's trainer lets concurrent tasks of an executor update one shared weight
     array, so vectors then differ from run to run.
     """
+    longest = sentences.agg(F.max(F.size(tokens_col))).first()[0] or 1
     w2v = Word2Vec(
+        maxSentenceLength=max(1, longest),
         vectorSize=vector_size,
         windowSize=window_size,
         stepSize=step_size,
@@ -51,25 +53,9 @@ def word_vector_rows(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-# Largest model applied by broadcasting it to the tasks; a larger one is joined instead.
-BROADCAST_MODEL_BYTES = 256 * 1024 * 1024
-
-
-def model_document_vectors(
-    model: Word2VecModel, terms: DataFrame, id_col: str, terms_col: str, max_broadcast_bytes: int = BROADCAST_MODEL_BYTES
-) -> DataFrame:
-    """Average word vector per document from a fitted model: ``(id, vector)``.
-
-    The model already lives on the driver; when its size (words x dimensions x 4 bytes) is within
-    ``max_broadcast_bytes`` Spark's own transform broadcasts it and averages in one map pass,
-    otherwise the vectors are joined to the exploded terms with :func:`document_vectors`.
-    """
-    size = model.getVectorSize()
-    words = model.getVectors().count()
-    if words * size * 4 <= max_broadcast_bytes:
-        scored = model.setInputCol(terms_col).setOutputCol("_doc_vector").transform(terms)
-        return scored.select(id_col, vector_to_array("_doc_vector").alias("vector"))
-    return document_vectors(terms, id_col, terms_col, word_vector_rows(model), size)
+def model_document_vectors(model: Word2VecModel, terms: DataFrame, id_col: str, terms_col: str) -> DataFrame:
+    """Average word vector per document from a fitted model: ``(id, vector)``."""
+    return document_vectors(terms, id_col, terms_col, word_vector_rows(model), model.getVectorSize())
 
 
 def document_vectors(terms: DataFrame, id_col: str, terms_col: str, vectors: DataFrame, vector_size: int) -> DataFrame:

@@ -107,14 +107,3 @@ def test_als_predictions_are_factor_dot_products(spark, sf001):
     for p in preds:
         by_pair.setdefault((p.user_id, p.movie_id), set()).add(p.prediction)
     assert all(len(v) == 1 for v in by_pair.values())
-
-
-def test_broadcast_and_joined_document_vectors_agree(spark, sf001):
-    from featurelab.plans.text import _review_terms
-
-    terms = _review_terms(spark, sf001)
-    model = E.train_word_vectors(terms, "terms", vector_size=3, seed=42)
-    broadcast = {r.review_id: r.vector for r in E.model_document_vectors(model, terms, "review_id", "terms").collect()}
-    joined = {r.review_id: r.vector for r in E.model_document_vectors(model, terms, "review_id", "terms", max_broadcast_bytes=0).collect()}
-    assert broadcast.keys() == joined.keys()
-    assert all(np.allclose(broadcast[k], joined[k], rtol=1e-6, atol=1e-9) for k in broadcast)

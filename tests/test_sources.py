@@ -59,7 +59,7 @@ def test_bucketed_table_groups_by_name_without_shuffle(spark, sf0001, tmp_path):
     people = spark.read.parquet(f"{sf0001}/people.parquet")
     table = "people_bucket_plan_check"
     files.drop_table(spark, table)
-    people.write.option("path", str(tmp_path / "t")).bucketBy(42, "name").sortBy("age").saveAsTable(table)
+    files.save_bucketed_table(people, table, 42, "name", sort_col="age", path=str(tmp_path / "t"))
     try:
         grouped = spark.table(table).groupBy("name").count()
         assert "Exchange" not in _plan(grouped)
@@ -83,9 +83,9 @@ def test_partitioned_read_restores_null_colour(spark, tmp_path):
 def test_json_lines_absent_fields_read_as_null(spark, tmp_path):
     path = tmp_path / "people.json"
     # made-up JSON lines for the test
-    path.write_text('{"name":"Ann"}\n{"name":"Bo", "age":30}\n{"age":19, "name":"Cy"}\n')
-    rows = sorted(files.read_json_lines(spark, str(path)).collect(), key=lambda r: r.name)
-    assert [(r.name, r.age) for r in rows] == [("Ann", None), ("Bo", 30), ("Cy", 19)]
+    path.write_text('{"city":"Oslo","open":true}\n{"visits":7}\n{"open":false,"visits":null}\n{}\n')
+    rows = files.read_json_lines(spark, str(path)).select("city", "open", "visits").collect()
+    assert sorted(map(tuple, rows), key=repr) == [("Oslo", True, None), (None, False, None), (None, None, 7), (None, None, None)]
 
 
 def test_feed_ingest_strict_names_first_bad_line_and_refuses_existing_target(spark, tmp_path):
