@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.llm.storage import stored
+from featurelab.llm.storage import by_size, stored
 from featurelab.llm.words import BLANK
 
 #: Every source is dealt into this many ranges of its hash-random keys.
@@ -119,7 +119,7 @@ def repeated_documents(df: DataFrame, mix: DataFrame, id_col: str) -> DataFrame:
     )
     columns = [F.col(c) for c in df.columns]
     return (
-        df.join(stored(copies, "mix-copies"), F.col(id_col).eqNullSafe(F.col("_taken_id")))
+        df.join(by_size(stored(copies, "mix-copies")), F.col(id_col).eqNullSafe(F.col("_taken_id")))
         .select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
         .drop("_copy")
     )
