@@ -2,8 +2,8 @@
 
 Results are ``(doc, term or bucket, value)`` rows rather than wide vectors, so a large vocabulary
 never has to be densified and every step is an ordinary grouping or join that Spark can spread
-over the cluster. Hot terms (a word in a third of all documents) are pre-aggregated per document
-before any shuffle on the term, and joins on the term are left to adaptive skew handling.
+over the cluster. Terms are counted inside each document's row before any shuffle, and the join on
+the term splits hot terms (a word in a third of all documents) by document.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from featurelab.functions import text as T
 from featurelab.functions.vectors import vector_entries
 from featurelab.session import ensure_checkpoint_dir
 
+#: The rows of one term are joined with its document frequency in this many parts.
+TERM_PARTS = 16
+
 
 def token_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per token: ``(id, pos, token)``; empty inner tokens kept, null text gives nothing."""
@@ -28,9 +31,29 @@ def token_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Occurrences of each non-empty term in each document: ``(id, term, tf)``."""
-    exploded = df.select(id_col, F.explode(T.tokenize(F.col(text_col))).alias("term")).where(F.col("term") != "")
-    return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """Occurrences of each non-empty term in each document: ``(id, term, tf)``.
+
+    Terms are counted inside their row, so nothing is shuffled; rows that repeat an id are counted
+    each.
+    """
+    ordered = df.select(id_col, F.sort_array(T.terms(F.col(text_col))).alias("_terms"))
+    # equal terms are neighbours now; a run starts where a term differs from the one before
+    is_start = lambda term, i: (i == 0) | (term != F.get("_terms", i - 1))
+    starts = F.array_compact(F.transform("_terms", lambda term, i: F.when(is_start(term, i), i)))
+    runs = F.transform(
+        "_starts",
+        lambda start, k: F.struct(
+            F.get("_terms", start).alias("term"),
+            (F.coalesce(F.get("_starts", k + 1), F.size("_terms")) - start).cast("bigint").alias("tf"),
+        ),
+    )
+    # explode_outer for the same reason as in _entry_rows
+    return (
+        ordered.withColumn("_starts", starts)
+        .select(id_col, F.explode_outer(runs).alias("run"))
+        .where(F.col("run.term").isNotNull())
+        .select(id_col, "run.term", "run.tf")
+    )
 
 
 def _hashed_documents(df: DataFrame, id_col: str, text_col: str, num_features: int) -> DataFrame:
@@ -95,11 +118,13 @@ def tf_idf(tf_rows: DataFrame, id_col: str, term_col: str, n_docs: int) -> DataF
 
     Document frequencies are counted per term with a pre-aggregated grouping and joined back with
     a shuffle join (the term table grows with the vocabulary, so it is not broadcast blindly).
+    Each frequency is repeated for ``TERM_PARTS`` parts of the documents, so the rows of a term
+    that most documents use are joined by several tasks.
     """
-    # counting the tf column keeps this branch's plan equal to the tf rows' own, so Spark reuses
-    # their shuffle instead of tokenising and exchanging the documents a second time
-    doc_freq = tf_rows.groupBy(term_col).agg(F.count_if(F.col("tf") > 0).alias("_df"))
-    return tf_rows.join(doc_freq, term_col).select(
+    doc_freq = tf_rows.groupBy(term_col).agg(F.count(F.lit(1)).alias("_df"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1)))
+    part = F.pmod(F.xxhash64(id_col), F.lit(TERM_PARTS)).cast("int")
+    return tf_rows.withColumn("_part", part).join(doc_freq.withColumn("_part", parts), [term_col, "_part"]).select(
         id_col, term_col, (F.col("tf") * idf_weight(F.lit(float(n_docs)), F.col("_df"))).alias("tf_idf")
     )
 

@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from featurelab.operators import ranking, stats
 from featurelab.operators import text as X
 from featurelab.sources import feeds
@@ -71,3 +73,24 @@ def test_bounded_broadcast_only(spark):
     df = spark.createDataFrame([(p, float(v)) for p in range(3) for v in range(50)], "k int, v double")
     plan = _plan(ranking.cumulative_counts(df, "k", "v"))
     assert plan.count("BroadcastExchange") <= 1
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(1, "b a  b"), (2, " "), (3, None), (4, "")], "id long, text string")
+    counts = X.term_counts(docs, "id", "text")
+    assert "Exchange" not in _plan(counts)
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2)]
+
+
+def test_join_of_a_hot_term_is_spread(spark):
+    counts = spark.range(400).selectExpr("id", "'everywhere' AS term", "1L AS tf")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        weights = X.tf_idf(counts, "id", "term", 400).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(weights) == 400 and len({r.task for r in weights}) > 2
