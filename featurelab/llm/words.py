@@ -19,7 +19,7 @@ _MULTIPLIERS = np.array(
 class Memo(dict):
     """Remembers what ``compute`` gives for each key; forgets everything when ``limit`` keys are held."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 100_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
@@ -62,6 +62,7 @@ def sliced(batches, rows: int = 500):
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()  # Spark keeps Python workers for later tasks
 
 
 def as_bytes(column: pa.Array) -> list[bytes | None]:
