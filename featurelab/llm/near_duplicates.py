@@ -31,6 +31,8 @@ from featurelab.llm.words import as_bytes, coded, ngrams, sliced, word_codes
 _SLACK = 8
 #: Further orders that a candidate pair must pass.
 _FURTHER_ORDERS = 2
+#: Words whose codes a Python worker remembers.
+_REMEMBERED = 100_000
 
 
 def shingle_set(text: bytes | None, size: int, codes) -> np.ndarray:
@@ -48,7 +50,7 @@ def _sketches(size: int, percent: int):
     """Arrow batches (id, text) to (id, node, n, head): a set's key, its size, its lowest hashes."""
 
     def run(batches):
-        codes = word_codes()
+        codes = word_codes(_REMEMBERED)
         for batch in sliced(batches):
             node, count, heads = [], [], []
             for text in as_bytes(batch.column(1)):
@@ -69,7 +71,7 @@ def _sets(size: int):
     """Arrow batches (node, text) to (node, n, tokens)."""
 
     def run(batches):
-        codes = word_codes()
+        codes = word_codes(_REMEMBERED)
         for batch in sliced(batches):
             sets = [shingle_set(text, size, codes) for text in as_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays(

@@ -22,6 +22,8 @@ from featurelab.llm.words import Memo, as_bytes, coded, ngrams, sliced
 SAMPLE = 10_000
 FEATURES = 1 << 18
 _LONGEST, _PASSES, _PENALTY, _HELD_BACK = 3, 10, 1.0, 5
+#: Words whose codes a Python worker remembers.
+_REMEMBERED = 100_000
 
 _RUNS = re.compile(rb"[a-z\x80-\xff]+|[A-Z]+|[0-9]+")
 
@@ -36,7 +38,7 @@ class TextFeatures:
     """The numbers of the features that a text has."""
 
     def __init__(self):
-        self.shapes, self.words = Memo(_shape), Memo(xxhash.xxh64_intdigest)
+        self.shapes, self.words = Memo(_shape, _REMEMBERED), Memo(xxhash.xxh64_intdigest, _REMEMBERED)
 
     def of(self, text: bytes | None) -> np.ndarray:
         """Sorted; the empty text has the feature 0 alone, and all texts have it."""

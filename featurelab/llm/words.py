@@ -19,7 +19,7 @@ _MULTIPLIERS = np.array(
 class Memo(dict):
     """Remembers what ``compute`` gives for each key; forgets everything when ``limit`` keys are held."""
 
-    def __init__(self, compute: Callable, limit: int = 100_000):
+    def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
@@ -30,9 +30,9 @@ class Memo(dict):
         return value
 
 
-def word_codes() -> Memo:
+def word_codes(limit: int = 400_000) -> Memo:
     """A memo from a word's bytes to its 64-bit code."""
-    return Memo(xxhash.xxh64_intdigest)
+    return Memo(xxhash.xxh64_intdigest, limit)
 
 
 def coded(words: list[bytes], codes: Memo) -> np.ndarray:
