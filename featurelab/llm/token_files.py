@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,12 @@ class TextEncoder:
         return b"".join([self._text(first), *map(self.words.__getitem__, words), self.end])
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str, end_id: int) -> TextEncoder:
+    """The encoder that a Python worker keeps for its next tasks, with the words it remembers."""
+    return TextEncoder(tokenizer_json, end_id)
+
+
 def write_token_files(df: DataFrame, id_col: str, text_col: str, path: str, tokenizer_json: str, end_id: int = 2) -> None:
     """Write every text's ids, each ended by ``end_id``, to new Parquet files in ascending id order.
 
@@ -71,7 +78,7 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, path: str, toke
     """
 
     def run(batches):
-        encoder = TextEncoder(tokenizer_json, end_id)
+        encoder = text_encoder(tokenizer_json, end_id)
         part, start = TaskContext.get().partitionId(), 0
         for batch in sliced(batches):
             ids = [encoder.encode(text) for text in batch.column(1).to_pylist()]
