@@ -1,6 +1,7 @@
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 
 from featurelab.operators import classify as C
 from featurelab.plans import classify as P
@@ -37,6 +38,21 @@ def test_refit_override_uses_threshold(spark, sf001):
     assert rows and all((r.prediction == 1.0) == (r.my_probability > 0.55) for r in rows)
 
 
+def test_refit_override_uses_penalty_and_iterations(spark, sf001):
+    observations = read_table(spark, sf001, "observations").where("label IS NOT NULL AND NOT exists(features, x -> isnan(x))")
+    rows = C.as_vectors(observations, "features", "label", keep=["obs_id"])
+    refit = {r.obs_id: r.my_probability for r in P.logistic_refit_override(spark, sf001).collect()}
+
+    def furthest(**settings):
+        scored = LogisticRegression(**settings).fit(rows).transform(rows).select("obs_id", C.positive_probability().alias("p")).collect()
+        assert {r.obs_id for r in scored} == refit.keys()
+        return max(abs(r.p - refit[r.obs_id]) for r in scored)
+
+    assert furthest(maxIter=30, regParam=0.1) < 1e-9
+    assert furthest(maxIter=30, regParam=0.01) > 1e-3
+    assert furthest(maxIter=1, regParam=0.1) > 1e-6
+
+
 def test_text_model_scores_equal_after_reload(spark, sf001, tmp_path):
     model_dir, def_dir = str(tmp_path / "m"), str(tmp_path / "d")
     model = P.train_sentiment_model(spark, sf001, model_dir, def_dir)
