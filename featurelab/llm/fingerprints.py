@@ -8,14 +8,14 @@ its hash alone, and the share of equal hashes tells how alike two texts are.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.words import Memo, as_bytes, coded, mixed, sliced, word_codes
+from featurelab.llm.words import Memo, as_bytes, mixed, sliced, word_codes
 
 #: Lexicon parts hold 1, 1/2, 1/4 ... of the words, this many parts of each size.
 SIZES, PARTS = 12, 32
@@ -23,36 +23,79 @@ SIZES, PARTS = 12, 32
 LEAST_IDF, MOST_IDF = float(np.log(10)), float(np.log(1000))
 
 _HELD = 200_000
+#: Copies are found by this many samples of a text's runs of three words; half of them must be frequent.
+_SAMPLES = 8
+_FACTORS = mixed(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _document_counts(batches):
-    """Arrow batches (text) to (word, documents), summed over as many documents as memory allows."""
-    codes, counts = word_codes(), Counter()
+def _samples(words: list[int]) -> np.ndarray:
+    """The lowest of the hashes of all runs of word codes, for several hashes: near copies have most of them in common."""
+    codes = np.array(words if len(words) > 2 else words * 3, np.uint64)
+    runs = (codes[:-2] * _FACTORS[0] + codes[1:-1]) * _FACTORS[1] + codes[2:]
+    return (_FACTORS[:, None] * runs).min(axis=1)
 
-    def told():
-        table = np.array([*counts.keys()], np.uint64).view(np.int64), np.array([*counts.values()], np.int64)
-        counts.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in table], ["word", "documents"])
 
+def _all_samples(batches):
+    """Arrow batches (text) to (sample)."""
+    codes = word_codes()
     for batch in sliced(batches):
-        for text in as_bytes(batch.column(0)):
-            counts.update(map(codes.__getitem__, set((text or b"").lower().split())))
-            if len(counts) > _HELD * 5:
-                yield told()
-    yield told()
+        texts = ((text or b"").lower().split() for text in as_bytes(batch.column(0)))
+        found = [_samples([*map(codes.__getitem__, words)]) for words in texts if words]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["sample"])
 
 
-def lexicon(df: DataFrame, text_col: str, least_idf: float = LEAST_IDF, most_idf: float = MOST_IDF) -> DataFrame:
-    """Codes of the words (column word) whose inverse document frequency lies in the band.
+def _document_counts(frequent: dict[int, int]):
+    """Arrow batches (text) to (word, documents, groups), summed over as many documents as memory allows.
 
-    A text has few hundred distinct words, and each word here is in at least 1 of exp(most_idf)
-    documents. So there are at most exp(most_idf) times as many as the mean text has: the table
-    does not grow with the number of documents.
+    ``frequent`` has the number of documents with a sample. In ``groups`` all near copies of a text
+    count as about one. The word 0 stands for any word.
     """
-    counts = df.select(text_col).mapInArrow(_document_counts, "word long, documents long")
-    counts = counts.groupBy("word").agg(F.sum("documents").alias("documents"))
-    n = df.count()
-    return counts.where(F.col("documents").between(n * float(np.exp(-most_idf)), n * float(np.exp(-least_idf)))).select("word")
+
+    def run(batches):
+        codes, counts = word_codes(), defaultdict(Counter)
+
+        def told():
+            words = np.array([word for held in counts.values() for word in held], np.uint64).view(np.int64)
+            documents = np.array([n for held in counts.values() for n in held.values()], np.int64)
+            groups = documents / np.repeat(np.array([*counts], np.float64), [len(held) for held in counts.values()])
+            counts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (words, documents, groups)], ["word", "documents", "groups"])
+
+        for batch in sliced(batches):
+            for text in as_bytes(batch.column(0)):
+                words = [*map(codes.__getitem__, (text or b"").lower().split())]
+                if not words:
+                    continue
+                copies = 1
+                if frequent:
+                    copies = sorted(frequent.get(s, 1) for s in _samples(words).tolist())[_SAMPLES // 2]
+                held = counts[copies]
+                held.update(set(words))
+                held[0] += 1
+                if sum(map(len, counts.values())) > _HELD * 5:
+                    yield told()
+        if counts:
+            yield told()
+
+    return run
+
+
+def lexicon_words(df: DataFrame, text_col: str, least_idf: float = LEAST_IDF, most_idf: float = MOST_IDF) -> np.ndarray:
+    """Codes of the words whose inverse document frequency lies in the band, for use inside tasks.
+
+    A word is too common by its share of different texts: near copies of one text count as one
+    document, or the words of a text with very many copies would all be left out. A text has few
+    hundred distinct words, and each word here is in at least 1 of exp(most_idf) documents. So there
+    are at most exp(most_idf) times as many as the mean text has: the table does not grow with the
+    number of documents. The same holds for the samples of texts with many copies.
+    """
+    texts, least = df.select(text_col), df.count() * float(np.exp(-most_idf))
+    samples = texts.mapInArrow(_all_samples, "sample long").groupBy("sample").agg(F.count(F.lit(1)).alias("documents"))
+    frequent = {row.sample % (1 << 64): row.documents for row in samples.where(F.col("documents") > max(1.0, least)).collect()}
+    counts = texts.mapInArrow(_document_counts(frequent), "word long, documents long, groups double").groupBy("word")
+    found = counts.agg(F.sum("documents").alias("documents"), F.sum("groups").alias("groups")).where(F.col("documents") >= least).collect()
+    most = sum(row.groups for row in found if row.word == 0) * float(np.exp(-least_idf))
+    return np.array([row.word for row in found if row.word and row.groups <= most * (1 + 1e-9)], np.int64)
 
 
 class Fingerprints:
@@ -64,15 +107,12 @@ class Fingerprints:
     def of(self, text: bytes | None) -> np.ndarray:
         """Hashes of each lexicon part's words in the text, larger parts first; 0 where there are none.
 
-        A text without words of the lexicon is hashed by all its words in order instead.
+        For a text without words of the lexicon, all its words count instead.
         """
-        words = (text or b"").lower().split()
-        known = np.array(sorted(self.lexicon.intersection(map(self.codes.__getitem__, set(words)))), np.uint64)
+        words = [*map(self.codes.__getitem__, set((text or b"").lower().split()))]
+        known = np.array(sorted(self.lexicon.intersection(words) or words), np.uint64)
         hashes = np.zeros((SIZES, PARTS), np.uint64)
-        if not len(known):
-            placed = mixed(coded(words, self.codes) + np.arange(len(words), dtype=np.uint64))
-            hashes[0] = mixed(np.uint64(len(words)) + placed.sum(dtype=np.uint64, keepdims=True)) + np.arange(PARTS, dtype=np.uint64)
-        else:
+        if len(known):
             # A word is in part k of size s if its k-th draw ends in s zero bits at least.
             draws = mixed(known[:, None] + np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             zeros = np.minimum(np.bitwise_count(~draws & (draws - np.uint64(1))), SIZES - 1).astype(np.int64)
@@ -107,8 +147,9 @@ def fingerprinted(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id_col`` and the ``fingerprint`` of every text, in hexadecimal digits.
 
     Equal texts, and texts that differ in the case of A-Z, white space, the order of words or words
-    outside the lexicon only, have equal fingerprints. Null counts as empty. There is one row per row
-    of ``df``, whatever its id; an empty table gives an empty result.
+    outside the lexicon only, have equal fingerprints; if a text has no words of the lexicon, all its
+    words count. Null counts as empty. There is one row per row of ``df``, whatever its id; an empty
+    table gives an empty result.
     """
     words = lexicon_words(df, text_col)
 
@@ -122,11 +163,6 @@ def fingerprinted(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, fingerprint string")
 
 
-def lexicon_words(df: DataFrame, text_col: str) -> np.ndarray:
-    """The lexicon's word codes in one array, for use inside tasks."""
-    return np.array([row.word for row in lexicon(df, text_col).collect()], np.int64)
-
-
 def half_edited(df: DataFrame, id_col: str, text_col: str, blocks: int) -> DataFrame:
     """How fingerprints withstand an edit that replaces half of every text by its neighbour's beginning.
 

@@ -207,6 +207,28 @@ def test_fingerprints_stay_near_after_an_edit(spark, docs):
     assert np.mean([r.near_edited for r in got.values()]) > 3 * np.mean([r.near_next for r in got.values()])
 
 
+@pytest.mark.parametrize("edits", [0, 4])
+def test_fingerprints_of_many_copies_stay_near_after_an_edit(spark, edits):
+    r = random.Random(7)
+    words = [a + b for a in WORDS[:50] for b in WORDS[:40]]
+    base, texts = r.choices(words, k=100), []
+    for i in range(400):
+        changed = r.sample(range(100), edits)
+        copy = [f"e{i}x{k}" if k in changed else w for k, w in enumerate(base)]
+        texts.append(" ".join(copy if i % 2 else r.choices(words, k=100)))
+    got = _by_id(fingerprints.half_edited(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text", 3))
+    copies, others = ([got[i] for i in range(400) if i % 2 == odd] for odd in (1, 0))
+    assert np.mean([c.near_edited for c in copies]) > 0.8 * np.mean([o.near_edited for o in others]) > 0.2
+    prints = [np.frombuffer(bytes.fromhex(c.fingerprint), np.uint8) for c in copies]
+    assert np.mean([fingerprints.likeness(a, b) for a, b in zip(prints, prints[1:])]) > 0.7
+
+
+def test_fingerprints_of_texts_without_lexicon_words_stay_near(spark):
+    base = [f"w{k}" for k in range(60)]
+    one, other = (fingerprints.Fingerprints(np.empty(0, np.int64)).of(" ".join(t).encode()) for t in (base, [*base[:57], "x", "y", "z"]))
+    assert 0.7 < fingerprints.likeness(one, other) < 1
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none, ranks = docs.limit(0), _tokenizer_file("byte_bpe_50k.tiktoken")
     results = [
