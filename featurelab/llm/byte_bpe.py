@@ -53,13 +53,15 @@ def _boundaries(batches):
     """Arrow batches (text_key, chunk, start, length, text) to the same with where its pre-tokens end in place of the text.
 
     The last two ends of a chunk that the text goes on after are left out: more text could move them.
+    So are ends after white space, which is split by what follows it: cut there, it would be split otherwise.
     """
     pieces = regex.compile(SPLIT_PATTERN)
     for batch in sliced(batches):
         ends = []
         for start, length, text in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
-            found = [start + m.end() for m in pieces.finditer(text)]
-            ends.append(found if start + len(text) >= length else found[:-2])
+            found = [m.end() for m in pieces.finditer(text)]
+            found = found if start + len(text) >= length else found[:-2]
+            ends.append([start + end for end in found if not text[end - 1].isspace()])
         yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(ends, pa.list_(pa.int64()))], ["text_key", "chunk", "start", "length", "ends"])
 
 

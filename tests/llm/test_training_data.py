@@ -150,6 +150,19 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, docs, chunk, overlap):
         assert got[i].tokens == library.encode_ordinary(text) and got[i].decoded == text.encode()
 
 
+def test_long_texts_with_blank_lines_have_the_librarys_ids_wherever_they_are_cut(spark):
+    import tiktoken
+
+    lines = _tokenizer_file("byte_bpe_50k.tiktoken")
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
+    library = tiktoken.Encoding("test", pat_str=token_files.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Longer and longer beginnings move the cuts over every place of the lines after them.
+    texts = ["a" * k + "\n\nsome words\n\n\nand\n\nmore  \n\n of it" * 5 for k in range(40)] + ["\n" * 150, "a" + "\n" * 90 + "b c" * 30]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = _by_id(byte_bpe.encode(df, "id", "text", lines, 40, 12))
+    assert [k for k, text in enumerate(texts) if got[k].tokens != library.encode_ordinary(text)] == []
+
+
 def test_token_files_hold_the_librarys_ids_in_order(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
