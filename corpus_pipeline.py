@@ -6,36 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm import exact_duplicates, jobs, mixing, near_duplicates, quality
-from featurelab.llm.storage import by_size, stored
+from featurelab.llm.storage import by_size, stored, with_row_keys
 from featurelab.plans.tables import read_table
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``row_key`` and a ``place`` by id, null last: no two rows share one, even if they share an id."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    return with_row_keys(docs, "keyed-documents").withColumn("place", place)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ids ``dropped`` has."""
-    ids = stored(dropped.select(F.col("doc_id").alias("dropped_id")), "dropped-documents")
-    return docs.join(by_size(ids), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    """``docs``, as placed, without the rows whose places ``dropped`` has."""
+    keys = stored(dropped.select("place.row_key"), "dropped-documents")
+    return docs.join(by_size(keys), "row_key", "left_anti").drop("row_key", "place")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labels, does not reject."""
     model = quality.fit_quality(docs, "doc_id", "text", read_table(spark, sf_dir, "labels"), "quality")
-    return _without(docs, quality.score_quality(docs, "doc_id", "text", model).where(F.col("score") < jobs.QUALITY_LIMIT))
+    return quality.good_texts(docs, "text", model, jobs.QUALITY_LIMIT)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group whose texts differ in white space only."""
-    return _without(docs, exact_duplicates.exact_duplicates(docs, "doc_id", "text").where("not kept"))
+    docs = _placed(docs)
+    return _without(docs, exact_duplicates.exact_duplicates(docs, "place", "text").where("not kept"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, with the smallest id, of every group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicate_groups(docs, "doc_id", "text").where("doc_id != component_id"))
+    docs = _placed(docs)
+    groups = near_duplicates.near_duplicate_groups(docs, "place", "text", key_col="row_key")
+    return _without(docs, groups.where("place.row_key != component_id.row_key"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a mix of sources by weight takes, repeated as often as it takes them."""
-    mix = mixing.mix_sources(docs, "doc_id", "source", mixing.word_count(F.col("text")))
-    return mixing.repeated_documents(docs, mix, "doc_id")
+    docs = with_row_keys(docs, "keyed-documents")
+    mix = mixing.mix_sources(docs, "row_key", "source", mixing.word_count(F.col("text")), order_col="doc_id")
+    return mixing.repeated_documents(docs, mix, "row_key").drop("row_key")
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -55,10 +55,11 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 0,
+    order_col: str | None = None,
 ) -> DataFrame:
     """How much of each document a mix takes so that every source gives its target exactly.
 
-    Documents of a source are put in the order of a hash of their id. Their running sizes, summed
+    Documents of a source are put in the order of a hash of ``order_col``, their id by default. Their running sizes, summed
     within ranges of the hash and then across them, cut the source at its target. A target beyond
     the source's size takes everything once or more before the cut; the document on the cut is taken
     in part. Returns one row per row of ``df``: ``id_col``, ``source`` , ``size``, ``source_size``,
@@ -68,7 +69,7 @@ def mix_sources(
     that repeat an id are rows like others; which of several equal ids is cut is open. An empty
     table gives an empty result.
     """
-    key = F.xxhash64(F.col(id_col), F.lit(seed))
+    key = F.xxhash64(F.col(order_col or id_col), F.lit(seed))
     rows = stored(
         df.select(
             F.col(id_col).alias("id"),

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.llm.components import connected_components
-from featurelab.llm.storage import by_size, stored
+from featurelab.llm.storage import by_size, stored, with_row_keys
 from featurelab.llm.words import as_bytes, coded, ngrams, sliced, word_codes
 
 #: The first order's head is longer by this part of the set, and so holds more common tokens.
@@ -47,21 +47,21 @@ def _least_common(n: int, percent: int) -> int:
 
 
 def _sketches(size: int, percent: int):
-    """Arrow batches (id, text) to (id, node, n, head): a set's key, its size, its lowest hashes."""
+    """Arrow batches (id, row_key, text) to (id, row_key, node, n, head): a set's key, its size, its lowest hashes."""
 
     def run(batches):
         codes = word_codes(_REMEMBERED)
         for batch in sliced(batches):
             node, count, heads = [], [], []
-            for text in as_bytes(batch.column(1)):
+            for text in as_bytes(batch.column(2)):
                 tokens = shingle_set(text, size, codes)
                 n = len(tokens)
                 node.append(xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if n else None)
                 count.append(n)
                 heads.append(tokens[: n - _least_common(n, percent) + max(1, n // _SLACK)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(node, pa.int64()), pa.array(count, pa.int64()), _lists(heads)],
-                ["id", "node", "n", "head"],
+                [*batch.columns[:2], pa.array(node, pa.int64()), pa.array(count, pa.int64()), _lists(heads)],
+                ["id", "row_key", "node", "n", "head"],
             )
 
     return run
@@ -92,7 +92,7 @@ def _common(n: Column, percent: int) -> Column:
 
 
 def near_duplicate_groups(
-    df: DataFrame, id_col: str, text_col: str, shingle: int = 5, percent: int = 75
+    df: DataFrame, id_col: str, text_col: str, shingle: int = 5, percent: int = 75, key_col: str | None = None
 ) -> DataFrame:
     """Groups of documents connected by links between similar texts.
 
@@ -108,14 +108,18 @@ def near_duplicate_groups(
     null id is never a ``component_id`` unless all ids of its group are null. Rows that repeat an
     id are rows of their own. An empty table gives an empty result. Sets are told apart by 64-bit
     keys.
+
+    ``key_col`` names a stored column with a number of its own for each row. Without one, the texts
+    are stored once more with such keys.
     """
-    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *([F.col(key_col).alias("row_key")] if key_col else []))
+    docs = (docs if key_col else with_row_keys(docs, "shingle-texts")).select("id", "row_key", "text")
     id_type = docs.schema["id"].dataType.simpleString()
     sketches = stored(
-        docs.mapInArrow(_sketches(shingle, percent), f"id {id_type}, node long, n long, head array<long>"),
+        docs.mapInArrow(_sketches(shingle, percent), f"id {id_type}, row_key long, node long, n long, head array<long>"),
         "shingle-sketches",
     )
-    nodes = sketches.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    nodes = sketches.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.min("row_key").alias("row_key"), F.first("n").alias("n"))
     sets = _similar_sets(docs, sketches, nodes, shingle, percent)
 
     # Compare all sets with a rare token with one of them, then whatever is not connected by that.
@@ -150,21 +154,19 @@ def _similar_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, shingl
     # A token occurs once in a set, so even one in every document is a small part of these rows.
     of_token = Window.partitionBy("token")
     seen = (
-        sketches.select("id", F.explode("head").alias("token"))
+        sketches.select("row_key", F.explode("head").alias("token"))
         .withColumn("sets", F.count(F.lit(1)).over(of_token))
         .where("sets > 1")
-        .groupBy("id")
+        .groupBy("row_key")
         .agg(F.count(F.lit(1)).alias("seen"))
     )
     smallest_partner = _common(F.col("n"), percent)
     needed = F.greatest(F.lit(1), F.floor(smallest_partner / F.lit(_SLACK)))
     likely = stored(
-        nodes.join(seen.withColumnRenamed("id", "seen_id"), F.col("id").eqNullSafe(F.col("seen_id")))
-        .where(F.col("seen") >= needed)
-        .select(F.col("id").alias("likely_id"), "node"),
+        nodes.join(seen, "row_key").where(F.col("seen") >= needed).select("row_key", "node"),
         "shingle-likely",
     )
-    texts = docs.join(by_size(likely), F.col("id").eqNullSafe(F.col("likely_id"))).select("node", "text")
+    texts = docs.join(by_size(likely), "row_key").select("node", "text")
     ranked = (
         texts.mapInArrow(_sets(shingle), "node long, n long, tokens array<long>")
         .select("node", "n", F.explode("tokens").alias("token"))

@@ -141,6 +141,18 @@ def fit_quality(df: DataFrame, id_col: str, text_col: str, labels: DataFrame, la
     return QualityModel(np.frombuffer(bytes(fit.weights), np.float32), fit.slope, fit.offset)
 
 
+def good_texts(df: DataFrame, text_col: str, model: QualityModel, least: float) -> DataFrame:
+    """The rows of ``df`` whose texts score ``least`` or more, each judged by itself, whatever its id."""
+
+    def judged(batches):
+        features = TextFeatures()
+        for batch in sliced(batches):
+            texts = as_bytes(batch.column(text_col))
+            yield batch.filter(pa.array([model.score(features.of(text)) >= least for text in texts], pa.bool_()))
+
+    return df.mapInArrow(judged, df.schema)
+
+
 def score_quality(df: DataFrame, id_col: str, text_col: str, model: QualityModel) -> DataFrame:
     """``id_col`` and ``score``, the probability that a text is good, for every row of ``df``.
 

@@ -18,6 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored with ``row_key``, a number of its own for each row, whatever ids the rows have."""
+    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), name)
+
+
 def by_size(small: DataFrame) -> DataFrame:
     """``small``, a stored table of a few narrow columns, marked for broadcast if it is small enough."""
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small

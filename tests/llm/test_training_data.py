@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from featurelab.llm import byte_bpe, chat, exact_duplicates, fingerprints, mixing, near_duplicates, quality, sharding, token_files, web_archives
 
 # Made-up words for the tests.
@@ -87,6 +88,28 @@ def test_near_copies_of_one_text_with_spread_edits(spark):
     assert [got[i].component_id for i in range(70)] == group
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_each(spark):
+    r = random.Random(9)
+    one, two, three, four = (" ".join(r.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(None, one), (None, one), (None, two), (5, two + " end"), (7, three), (7, three), (7, four), (8, None)]
+    df = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string")
+    left = lambda docs: sorted(docs.select("doc_id", "text").collect(), key=str)
+    distinct = corpus_pipeline.distinct_documents(spark, df, "")
+    assert left(distinct) == sorted([rows[k] for k in (0, 2, 3, 4, 6, 7)], key=str)
+    assert left(corpus_pipeline.dissimilar_documents(spark, distinct, "")) == sorted([rows[k] for k in (0, 3, 4, 6, 7)], key=str)
+    # Each of the source's texts is taken once or twice.
+    assert set(Counter(left(corpus_pipeline.mixed_documents(spark, df.where("text is not null").distinct(), ""))).values()) == {1, 2}
+    groups = near_duplicates.near_duplicate_groups(df, "doc_id", "text").collect()
+    assert Counter(g.component_id for g in groups) == {None: 2, 5: 2, 7: 3, 8: 1}
+
+
+def test_bad_texts_go_without_others_that_share_their_id(spark):
+    model = quality.QualityModel(np.zeros(quality.FEATURES), 1.0, 0.0)
+    model.weights[quality.TextFeatures().of(b"BAD!!")[1:]] = -9
+    df = spark.createDataFrame([(None, "BAD!!"), (None, "good"), (1, "good"), (1, "BAD!!")], "id long, text string")
+    assert sorted(quality.good_texts(df, "text", model, 0.3).collect(), key=str) == [(1, "good"), (None, "good")]
+
+
 def test_mix_meets_every_target(spark, docs):
     rows = mixing.mix_sources(docs, "doc_id", "source", mixing.word_count(F.col("text"))).collect()
     taken, target, size = Counter(), {}, {}
