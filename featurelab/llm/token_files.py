@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,6 @@ ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
 #: The split pattern of byte-level BPE vocabularies such as these: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-
 #: A space between two words always starts a match of the pattern, so texts can be taken apart there.
 _WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
 
@@ -35,29 +36,44 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + others.index(b)) if b in others else chr(b) for b in range(256)}
 
 
+def byte_level_tokens(tokenizer_json: str) -> list[bytes]:
+    """The bytes of every token, by its id."""
+    letters = {letter: byte for byte, letter in _byte_letters().items()}
+    tokens = _tokenizer(tokenizer_json).get_vocab(with_added_tokens=False)
+    known = {id_: bytes(map(letters.__getitem__, token)) for token, id_ in tokens.items() if letters.keys() >= set(token)}
+    return [known.get(id_, b"") for id_ in range(max(known) + 1)]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str):
+    """Loaded once in each Python worker, which runs many tasks."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json)
+
+
 class TextEncoder:
     """Encodes texts by a byte-level BPE tokenizer file, asking the tokenizer's model for new words only."""
 
-    def __init__(self, tokenizer_json: str, end_id: int):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+    def __init__(self, tokenizer_json: str):
+        self.model = _tokenizer(tokenizer_json).model
+        self.letters = str.maketrans({chr(byte): letter for byte, letter in _byte_letters().items()})
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.pieces, self.words = Memo(self._piece, 200_000), Memo(lambda word: self._text(f" {word}"), 300_000)
-        self.end = np.int32(end_id).tobytes()
+        self.words = Memo(self._word)
 
-    def _piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([token.id for token in self.model.tokenize(letters)], np.int32).tobytes()
+    def _pieces(self, pieces: list[str]) -> bytes:
+        ids = array("i")
+        for piece in pieces:
+            ids.extend([token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])
+        return ids.tobytes()
 
-    def _text(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
+    def _word(self, word: str) -> bytes:
+        return self._pieces([f" {word}"] if word.isalpha() else self.pattern.findall(f" {word}"))
 
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids and the end id as 32-bit integers. Names of special tokens are ordinary text."""
-        first, *words = _WORD_BREAK.split(text or "")
-        return b"".join([self._text(first), *map(self.words.__getitem__, words), self.end])
+    def encode(self, text: str) -> bytes:
+        """The text's ids as 32-bit integers. Names of special tokens are ordinary text."""
+        first, *words = _WORD_BREAK.split(text)
+        return b"".join([self._pieces(self.pattern.findall(first)), *map(self.words.__getitem__, words)])
 
 
 def write_token_files(df: DataFrame, id_col: str, text_col: str, path: str, tokenizer_json: str, end_id: int = 2) -> None:
@@ -71,10 +87,10 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, path: str, toke
     """
 
     def run(batches):
-        encoder = TextEncoder(tokenizer_json, end_id)
+        encoder, end = TextEncoder(tokenizer_json), np.int32(end_id).tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for batch in sliced(batches):
-            ids = [encoder.encode(text) for text in batch.column(1).to_pylist()]
+            ids = [encoder.encode(text or "") + end for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             columns = [batch.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(start + ends[:-1]), pa.array(np.diff(ends)), tokens]
