@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm import byte_bpe, chat, exact_duplicates, fingerprints, mixing, near_duplicates, quality, sharding, token_alignment, token_files, web_archives
+from featurelab.llm import byte_bpe, chat, exact_duplicates, fingerprints, mixing, near_duplicates, quality, sharding, token_alignment, token_files, toxicity, web_archives
 from featurelab.llm.storage import stored
 from featurelab.plans.tables import read_table
 from featurelab.session import scratch_path, spread
 
 #: Documents that score lower are not worth training on.
 QUALITY_LIMIT = 0.3
+#: Documents that score higher count as toxic.
+TOXIC_LIMIT = 0.7
 
 
 def _file(name: str, folder: str | None) -> bytes:
@@ -115,3 +117,12 @@ def token_alignment_summary(spark: SparkSession, tables_dir: str, tokenizer_dir:
     tokenizers = _file("byte_bpe_50k.json", tokenizer_dir).decode(), _file("piece_bpe_32k.model", tokenizer_dir)
     aligned = token_alignment.align_tokens(documents, "doc_id", "text", *tokenizers)
     return token_alignment.alignment_summary(stored(aligned, "aligned-tokens"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, by a classifier fitted on two thirds of the labels."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % F.lit(3) == 1
+    model = toxicity.fit_toxicity(documents, "doc_id", "text", labels.where(~held_out), "toxic")
+    scores = toxicity.score_toxicity(documents, "doc_id", "text", model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_LIMIT).cast("int").alias("predicted"))
