@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm import byte_bpe, chat, exact_duplicates, fingerprints, mixing, near_duplicates, quality, sharding, token_alignment, token_files, toxicity, web_archives
-from featurelab.llm.storage import stored
 from featurelab.plans.tables import read_table
 from featurelab.session import scratch_path, spread
 
@@ -111,12 +110,11 @@ def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     )
 
 
-def token_alignment_summary(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_link_usage(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer group in all documents, and how usual their links are."""
     documents = read_table(spark, tables_dir, "documents")
     tokenizers = _file("byte_bpe_50k.json", tokenizer_dir).decode(), _file("piece_bpe_32k.model", tokenizer_dir)
-    aligned = token_alignment.align_tokens(documents, "doc_id", "text", *tokenizers)
-    return token_alignment.alignment_summary(stored(aligned, "aligned-tokens"))
+    return token_alignment.link_usage(documents, "doc_id", "text", *tokenizers)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

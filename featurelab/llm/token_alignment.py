@@ -14,17 +14,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelab.llm.storage import stored, with_row_keys
 from featurelab.llm.token_files import TextEncoder, byte_level_tokens
 from featurelab.llm.words import sliced
 
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-#: Linked pairs that a task holds before it adds equal ones up.
-_HELD = 2_000_000
-#: A linked pair is one number: a's id, then 32 bits of b's.
-_LOW = 0xFFFFFFFF
 
 
 @lru_cache(maxsize=1)
@@ -53,22 +50,11 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
 
 
-def align_tokens(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
-    """The tokens of every text by two tokenizers, and how they group.
-
-    ``byte_tokenizer`` is the content of a byte-level BPE tokenizer file (a) and ``piece_model`` that
-    of a sentence-piece model (b). Both encode a space and the text, the second adding that space by
-    itself. Names of special tokens are ordinary text. Returns ``id_col`` and four lists of whole
-    numbers: ``a`` and ``b``, the token ids, and ``a_sizes`` and ``b_sizes``, how many of them each
-    group has.
-
-    Null and empty texts have no tokens, and neither has a text that the tokens of one side do not
-    give back byte for byte. There is one row per row of ``df``, whatever its id; an empty table gives
-    an empty result.
-    """
+def _aligned(byte_tokenizer: str, piece_model: bytes):
+    """Arrow batches (id, text) to (id, a, b, a_sizes, b_sizes), as ``align_tokens`` returns them."""
 
     def run(batches):
-        encoder, a_bytes = TextEncoder(byte_tokenizer), byte_level_tokens(byte_tokenizer)
+        encoder, a_bytes = TextEncoder(byte_tokenizer, 200_000), byte_level_tokens(byte_tokenizer)
         processor, b_bytes = _pieces(piece_model)
         a_lengths, b_lengths = (np.array([*map(len, tokens)], np.int64) for tokens in (a_bytes, b_bytes))
         for batch in sliced(batches, 200):
@@ -84,60 +70,36 @@ def align_tokens(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str,
             a, b = np.concatenate([np.empty(0, np.int32), *a]), np.concatenate([np.empty(0, np.int32), *b])
             # Texts follow each other as one, since both sides end with every text.
             groups = coalesced(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
-            sizes = [np.bincount(g) for g in groups]
             first = np.unique(groups[0], return_index=True)[1]
             groups_in_row = np.bincount(of_row[0][first], minlength=batch.num_rows)
-            tokens_in_row = [np.bincount(rows, minlength=batch.num_rows) for rows in of_row]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), _lists(a, tokens_in_row[0]), _lists(b, tokens_in_row[1]), *(_lists(s, groups_in_row) for s in sizes)],
-                ["id", "a", "b", "a_sizes", "b_sizes"],
-            )
-
-    id_type = df.schema[id_col].dataType.simpleString()
-    aligned = df.select(id_col, text_col).mapInArrow(run, f"id {id_type}, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>")
-    return aligned.withColumnRenamed("id", id_col)
-
-
-def _parts(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The columns a, b, a_sizes and b_sizes of a batch as flat arrays."""
-    return tuple(batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in ("a", "b", "a_sizes", "b_sizes"))
+            tokens = [_lists(ids, np.bincount(rows, minlength=batch.num_rows)) for ids, rows in zip((a, b), of_row)]
+            sizes = [_lists(np.bincount(group), groups_in_row) for group in groups]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *tokens, *sizes], ["id", "a", "b", "a_sizes", "b_sizes"])
 
+    return run
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The linked tokens of a batch, which are the last ones of each group."""
-    a, b, a_sizes, b_sizes = _parts(batch)
-    return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
 
+def align_tokens(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
+    """The tokens of every text by two tokenizers, and how they group.
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """(pair, links): how often two tokens are linked in all texts of a table from ``align_tokens``.
+    ``byte_tokenizer`` is the content of a byte-level BPE tokenizer file (a) and ``piece_model`` that
+    of a sentence-piece model (b). Both encode a space and the text, the second adding that space by
+    itself. Names of special tokens are ordinary text. Returns ``id_col`` and four lists of whole
+    numbers: ``a`` and ``b``, the token ids, and ``a_sizes`` and ``b_sizes``, how many of them each
+    group has.
 
-    If two tokens end together, the
-    shorter one's bytes end the longer one. So a token has at most as many shorter partners as it has
-    bytes, or twice as many where a byte has a token of its own: the table is limited by the two
-    vocabularies, some hundred thousand rows, however many texts there are.
+    Null and empty texts have no tokens, and neither has a text that the tokens of one side do not
+    give back byte for byte. There is one row per row of ``df``, whatever its id; an empty table gives
+    an empty result.
     """
+    id_type = df.schema[id_col].dataType.simpleString()
+    columns = f"id {id_type}, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+    return df.select(id_col, text_col).mapInArrow(_aligned(byte_tokenizer, piece_model), columns).withColumnRenamed("id", id_col)
 
-    def run(batches):
-        held, links = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-
-        def added_up():
-            pairs, place = np.unique(np.concatenate(held), return_inverse=True)
-            total = np.zeros(len(pairs), np.int64)
-            np.add.at(total, place, np.concatenate(links))
-            return [pairs], [total]
-
-        for batch in sliced(batches):
-            pairs, counts = np.unique(_links(batch), return_counts=True)
-            held.append(pairs)
-            links.append(counts)
-            if sum(map(len, held[1:])) > _HELD:
-                held, links = added_up()
-        (pairs,), (counts,) = added_up()
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "links"])
 
-    counts = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(run, "pair long, links long")
-    return counts.groupBy("pair").agg(F.sum("links").alias("links"))
+def _parts(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The columns a, b, a_sizes and b_sizes of a batch as flat arrays."""
+    return tuple(batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in ("a", "b", "a_sizes", "b_sizes"))
 
 
 @lru_cache(maxsize=4)
@@ -169,30 +131,59 @@ def _lengths(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return np.diff(batch.column(name).offsets.to_numpy()).astype(np.int64)
 
 
-def alignment_summary(aligned: DataFrame) -> DataFrame:
-    """What each row of a stored table from ``align_tokens`` has, and how usual its links are in all texts.
+def token_links(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
+    """The linked tokens of every text, as ``align_tokens`` groups them.
 
-    Returns the id, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best`` (links no rarer than any
-    other link of the same token of b), ``count_sum`` (how often its linked pairs are linked in all
-    texts, added up) and ``groups_sha256``, a digest of the groups' ids; empty without tokens.
+    Returns ``id``, ``n_a`` and ``n_b`` (how many tokens), ``a_links`` and ``b_links``, the ids of
+    tokens that end together, and ``groups_sha256``, a digest of the ids of all groups; empty without
+    tokens.
     """
-    known = link_counts(aligned).toPandas().sort_values("pair")
-    pairs, counts = known["pair"].to_numpy(np.int64), known["links"].to_numpy(np.int64)
-    most = np.zeros(int((pairs & _LOW).max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, pairs & _LOW, counts)
-    id_col = aligned.columns[0]
-    names = [id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    aligned = _aligned(byte_tokenizer, piece_model)
 
     def run(batches):
-        for batch in sliced(batches):
-            links, groups = _links(batch), _lengths(batch, "a_sizes")
-            count, row = counts[np.searchsorted(pairs, links)], np.repeat(np.arange(batch.num_rows), groups)
-            best, total = np.zeros((2, batch.num_rows), np.int64)
-            np.add.at(best, row, count == most[links & _LOW])
-            np.add.at(total, row, count)
+        for batch in aligned(batches):
+            a, b, a_sizes, b_sizes = _parts(batch)
+            groups = _lengths(batch, "a_sizes")
+            links = [_lists(ids[np.cumsum(sizes) - 1], groups) for ids, sizes in ((a, a_sizes), (b, b_sizes))]
             digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in _groups_texts(batch)]
-            numbers = [_lengths(batch, "a"), _lengths(batch, "b"), groups, groups, best, total]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), pa.array(digests, pa.string())], names)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(_lengths(batch, name)) for name in ("a", "b")), *links, pa.array(digests, pa.string())],
+                ["id", "n_a", "n_b", "a_links", "b_links", "groups_sha256"],
+            )
+
+    id_type = df.schema[id_col].dataType.simpleString()
+    return df.select(id_col, text_col).mapInArrow(run, f"id {id_type}, n_a long, n_b long, a_links array<int>, b_links array<int>, groups_sha256 string")
+
+
+def link_counts(links: DataFrame) -> DataFrame:
+    """(a, b, count, best): how often two tokens are linked in all texts of ``token_links``, and whether no other a is linked with b more often.
+
+    If two tokens end together, the shorter one's bytes end the longer one. So a token has at most as
+    many shorter partners as it has bytes, or twice as many where a byte has a token of its own: the
+    table is limited by the two vocabularies, some hundred thousand rows, however many texts there are.
+    """
+    counts = links.select(F.inline(_pairs())).groupBy("a", "b").agg(F.count(F.lit(1)).alias("count"))
+    return counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b")))
 
-    id_type = aligned.schema[id_col].dataType.simpleString()
-    return aligned.mapInArrow(run, f"`{id_col}` {id_type}, " + ", ".join(f"{name} long" for name in names[1:-1]) + ", groups_sha256 string")
+
+def _pairs():
+    return F.arrays_zip(F.col("a_links").alias("a"), F.col("b_links").alias("b"))
+
+
+def link_usage(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
+    """How usual each text's links are in all texts.
+
+    Returns ``id_col``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best`` (links no rarer than any
+    other link of the same token of b), ``count_sum`` (how often its linked pairs are linked in all
+    texts, added up) and ``groups_sha256``. Odd texts and ids are treated as by ``align_tokens``.
+    """
+    links = with_row_keys(token_links(df, id_col, text_col, byte_tokenizer, piece_model), "token-links")
+    counts = stored(link_counts(links), "link-counts")
+    used = links.select("row_key", F.inline(_pairs())).join(F.broadcast(counts), ["a", "b"]).groupBy("row_key")
+    used = used.agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
+    groups = F.size("a_links").cast("long")
+    return (
+        links.select("row_key", F.col("id").alias(id_col), "n_a", "n_b", groups.alias("n_groups"), groups.alias("n_links"), "groups_sha256")
+        .join(used, "row_key", "left")
+        .select(id_col, "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")], "groups_sha256")
+    )

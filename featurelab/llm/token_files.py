@@ -55,11 +55,11 @@ def _tokenizer(tokenizer_json: str):
 class TextEncoder:
     """Encodes texts by a byte-level BPE tokenizer file, asking the tokenizer's model for new words only."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
         self.model = _tokenizer(tokenizer_json).model
         self.letters = str.maketrans({chr(byte): letter for byte, letter in _byte_letters().items()})
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.words = Memo(self._word)
+        self.words = Memo(self._word, remembered)
 
     def _pieces(self, pieces: list[str]) -> bytes:
         ids = array("i")

@@ -65,19 +65,20 @@ def _expected(tokenizers):
 
 def test_alignment_equals_a_comparison_of_byte_offsets(spark, tokenizers):
     df = spark.createDataFrame([(k, text, 1, "x") for k, text in enumerate(TEXTS)], "doc long, text string, a int, pair string").repartition(3)
-    aligned = token_alignment.align_tokens(df, "doc", "text", *tokenizers).cache()
-    got = {row[0]: tuple(row)[1:] for row in token_alignment.alignment_summary(aligned).collect()}
+    got = {row[0]: tuple(row)[1:] for row in token_alignment.link_usage(df, "doc", "text", *tokenizers).collect()}
     want = _expected(tokenizers)
     assert [got[k] for k in range(len(TEXTS))] == want
     assert want[6][0] == 0 and want[4][0] > 0 and want[4] == want[13]
+    for row in token_alignment.align_tokens(df, "doc", "text", *tokenizers).collect():
+        assert (len(row.a), len(row.b)) == (sum(row.a_sizes), sum(row.b_sizes)) == want[row.doc][:2]
 
 
 def test_rows_without_an_id_or_with_a_shared_one_stay_apart(spark, tokenizers):
     df = spark.createDataFrame([(None, "one"), (None, "two words"), (3, "one"), (3, None)], "doc long, text string")
-    rows = token_alignment.alignment_summary(token_alignment.align_tokens(df, "doc", "text", *tokenizers)).collect()
+    rows = token_alignment.link_usage(df, "doc", "text", *tokenizers).collect()
     assert sorted((str(r.doc), r.n_groups) for r in rows) == [("3", 0), ("3", 1), ("None", 1), ("None", 2)]
 
 
 def test_an_empty_table_gives_an_empty_result(spark, tokenizers):
     df = spark.createDataFrame([], "doc long, text string")
-    assert token_alignment.alignment_summary(token_alignment.align_tokens(df, "doc", "text", *tokenizers)).collect() == []
+    assert token_alignment.link_usage(df, "doc", "text", *tokenizers).collect() == []
