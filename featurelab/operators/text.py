@@ -210,7 +210,7 @@ def pair_lines(df: DataFrame, key_col: str, count_col: str) -> DataFrame:
 
 def parse_pair_lines(df: DataFrame, key_col: str, count_col: str) -> DataFrame:
     """Inverse of :func:`pair_lines`; the key may itself contain commas and parentheses."""
-    pattern = "^\\((.*),(-?[0-9]+)\\)$"
+    pattern = "(?s)^\\((.*),(-?[0-9]+)\\)\\z"
     return df.select(
         F.regexp_extract("value", pattern, 1).alias(key_col),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias(count_col),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.functions.times import FIRST_SECOND, LAST_SECOND
+
 PROFILE_COLUMNS = [
     "person_id", "name", "age", "city", "state", "zip", "favorite_color", "favorite_numbers", "updated_at",
 ]
@@ -82,10 +84,12 @@ def invalid_payloads(parsed: DataFrame, id_col: str = "record_id", payload_col:
 def latest_updates(parsed: DataFrame, id_col: str = "record_id") -> DataFrame:
     """Newest valid update per person (greatest ``updated_at``, then larger record id).
 
+    An update dated outside the years 1 to 9999 is left out: people's times are ordinary dates.
+
     A grouping with ``max`` over an ordered struct: partial aggregation on the map side keeps a
     person with many updates to one row per task before the shuffle.
     """
-    usable = parsed.where(F.col("valid") & F.col("person_id").isNotNull() & F.col("updated_at").isNotNull())
+    usable = parsed.where(F.col("valid") & F.col("person_id").isNotNull() & F.col("updated_at").between(FIRST_SECOND, LAST_SECOND))
     key = F.struct(
         F.col("updated_at").alias("u_at"),
         F.col(id_col).alias("rid"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.functions.times import FIRST_SECOND, LAST_SECOND
 from featurelab.sources import feeds, snapshots
 from featurelab.streaming.runs import append_with_batch_id, file_stream, run_until_caught_up
 
@@ -71,18 +72,24 @@ def hourly_movie_counts_stream(
 ) -> None:
     """Count good ratings per movie and event hour, without lines that arrive too late.
 
-    The event time is the line's own timestamp (lines without one have no event hour and are
-    not counted). A line is late when it was received more than ``lateness_seconds`` after that, so
-    the counts do not depend on how lines are grouped on arrival. State is kept per open (movie, hour) window and dropped once the watermark,
-    the latest event time seen minus the lateness, passes the window's end. Each micro-batch
-    appends the windows it changed, with their running counts and its batch id.
+    The event time is the line's own timestamp; lines without one, or with one outside the years 1 to
+    9999, have no event hour and are not counted. A line is late when it was received more than
+    ``lateness_seconds`` after that, whatever arrived before it. State is kept per open (movie, hour)
+    window and dropped once the window has been over for that long on the clock of arrivals, so one
+    line dated far ahead closes nothing. Each micro-batch appends the windows it changed, with their
+    running counts and its batch id.
     """
 
-    stream = file_stream(spark.readStream, "parquet", source_dir, schema, None)
-    good = feeds.parse_rating_lines(stream.select("feed_id", "line", "received_at")).where("good and ts is not null")
-    timed = good.where(~feeds.is_late(lateness_seconds)).withColumn("event_time", F.timestamp_seconds("ts"))
+    def stream():
+        return file_stream(spark.readStream, "parquet", source_dir, schema, None)
+
+    good = feeds.parse_rating_lines(stream().select("feed_id", "line", "received_at")).where("good").where(F.col("ts").between(FIRST_SECOND, LAST_SECOND))
+    timed = good.where(~feeds.is_late(lateness_seconds)).select("movie_id", F.timestamp_seconds("ts").alias("event_time"))
+    # A stream's clock is its slowest watermark. This one sees every line arrive and passes none on.
+    clock = stream().withWatermark("received_at", f"{lateness_seconds} seconds").where(F.col("received_at") < F.timestamp_seconds(F.lit(FIRST_SECOND)))
     counts = (
         timed.withWatermark("event_time", f"{lateness_seconds} seconds")
+        .unionByName(clock.select(F.lit(None).cast("int").alias("movie_id"), F.col("received_at").alias("event_time")))
         .groupBy("movie_id", F.window("event_time", "1 hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("ratings"))
         .select("movie_id", F.col("hour.start").alias("event_hour"), "ratings")
@@ -96,24 +103,29 @@ def distinct_ratings_stream(
 ) -> None:
     """Append good ratings to a Parquet folder, each once even if its line is sent again.
 
-    Lines received more than ``lateness_seconds`` after their own time are left out, which is as long
-    as lines seen are remembered. A line without a time cannot be told from a new rating and stays.
+    Lines received more than ``lateness_seconds`` after their own time are left out, whatever arrived
+    before them. A line is remembered for that long after its own time or, if that is later, its
+    arrival, on the clock of arrivals. A line without a time cannot be told from a new rating and stays.
     """
 
     def good():
         stream = file_stream(spark.readStream, "parquet", source_dir, schema, None)
         return feeds.parse_rating_lines(stream.select("line", "received_at")).where("good")
 
-    # An hour more than needed, as the watermark follows the newest line's own clock.
+    delay = f"{lateness_seconds} seconds"
+    latest = F.least(F.greatest("ts", F.unix_seconds("received_at")), F.lit(LAST_SECOND))
     timed = (
         good()
         .where("ts is not null")
         .where(~feeds.is_late(lateness_seconds))
-        .withColumn("event_time", F.timestamp_seconds("ts"))
-        .withWatermark("event_time", f"{lateness_seconds + 3600} seconds")
-        .dropDuplicates([*feeds.RATING_COLUMNS, "event_time"])
+        .withColumn("remembered_from", F.timestamp_seconds(latest))
+        .withWatermark("remembered_from", delay)
+        .dropDuplicatesWithinWatermark(feeds.RATING_COLUMNS)
     )
-    rows = timed.select(feeds.RATING_COLUMNS).unionByName(good().where("ts is null").select(feeds.RATING_COLUMNS))
+    # A stream's clock is its slowest watermark: this one, as it sees every line when it arrives. The
+    # condition names the arrival time so that Spark keeps it behind the watermark.
+    untimed = good().withWatermark("received_at", delay).where("ts is null or received_at is null")
+    rows = timed.select(feeds.RATING_COLUMNS).unionByName(untimed.select(feeds.RATING_COLUMNS))
     run_until_caught_up(rows.writeStream.format("parquet").outputMode("append").option("path", out_dir).option("checkpointLocation", checkpoint_dir))
 
 
