@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from featurelab.operators import classify as C
 from featurelab.operators.features import clean_vector
+from featurelab.operators.relational import split_label_by_key
 from featurelab.plans.tables import read_table
 from featurelab.session import scratch_path
 
 FEATURE_NAMES = [f"f{i}" for i in range(6)]
 REFIT_THRESHOLD = 0.55
+HOLDOUT_FRACTION, HOLDOUT_SEED = 0.2, 11
+TUNED_BUCKETS, TUNED_PENALTIES, FOLDS = (20, 1000), (0.001, 0.01, 0.1), 3
 YEAR_2025_START = 1735689600  # 2025-01-01T00:00:00Z in epoch seconds
 YEAR_2026_START = 1767225600  # 2026-01-01T00:00:00Z
 
@@ -53,6 +56,36 @@ def logistic_refit_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def observation_model_holdout(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, report_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """A classifier on all observation columns, tested on a held-out fifth, and its score for every observation.
+
+    What fills gaps, bins and categories is learned from the training rows only and saved with the
+    model. Accuracy and the area under the ROC curve on the test rows are written to ``report_dir``.
+    """
+    obs = read_table(spark, tables_dir, "observations")
+    split = split_label_by_key(["obs_id"], HOLDOUT_FRACTION, HOLDOUT_SEED)
+    parts = obs.withColumn("part", F.when(F.col("label").isNull(), "new").otherwise(split))
+    pipeline = C.prepared_classifier([*[f"features[{i}]" for i in range(6)], "a", "b"], ["cat_a", "cat_b"], ["hour"], C.logistic(max_iter=10, reg_param=0.01))
+    path = model_dir or scratch_path(spark, "observation-model")
+    C.save_model(pipeline.fit(parts.where("part = 'train'")), path, overwrite)
+    scored = PipelineModel.load(path).transform(parts)
+    probability = C.positive_probability()
+    scores = scored.select("obs_id", "part", probability.alias("probability"), (probability > 0.5).cast("double").alias("prediction"), "label")
+    report = C.accuracy_report(scores.where("part = 'test'"))
+    report.write.mode("overwrite" if overwrite else "errorifexists").parquet(report_dir or scratch_path(spark, "observation-report"))
+    return scores.drop("label")
+
+
+def sentiment_model_tune(spark: SparkSession, tables_dir: str, model_dir: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Cross-validated area under the ROC curve of each setting of the sentiment model; the best one's model is saved."""
+    labelled = _labelled(_reviews(spark, tables_dir)).select("text", "label")
+    rows, best = C.tune_text_classifier(labelled, TUNED_BUCKETS, TUNED_PENALTIES, FOLDS, HOLDOUT_SEED)
+    C.save_model(best, model_dir or scratch_path(spark, "tuned-sentiment-model"), overwrite)
+    return spark.createDataFrame(rows, "num_features int, reg_param double, auc double, best boolean")
+
+
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reviews").select("review_id", "text", "label", "created_at")
 

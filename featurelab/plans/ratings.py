@@ -6,7 +6,8 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALSModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.operators import recommend as R
@@ -20,8 +21,11 @@ from featurelab.streaming.feed import COUNTED_DELAY
 SPLIT_SEED = 7
 TEST_FRACTION = 0.2
 ALS_SEED = 42
+FACTOR_PENALTY = 0.01
 TOP_K = 10
 SUBSET_SIZE = 3
+#: Ratings from this second on (2025-12-01) test what was recommended before; movies rated so high were liked.
+BACKTEST_FROM, LIKED = 1764547200, 4
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +91,7 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit(ratings: DataFrame):
-    return R.fit_factors(ratings, rank=10, max_iter=5, reg_param=0.01, seed=ALS_SEED)
+    return R.fit_factors(ratings, rank=10, max_iter=5, reg_param=FACTOR_PENALTY, seed=ALS_SEED)
 
 
 def als_predict_test(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +185,62 @@ def recommend_items_for_teens(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.recommend_items(model, TOP_K, teens)
 
 
+def recommendation_refresh(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Ten movies for every user that they have not rated, from factors fitted after the feed is merged."""
+    ratings = ratings_feed_upsert(spark, tables_dir, table_root)
+    return R.recommend_unrated(_fit(ratings), TOP_K, ratings)
+
+
+def recommend_items_new_users(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Ten movies for users who are not in the saved model, from their own ratings.
+
+    A seeded fifth of the users stands for those who joined after the training.
+    """
+    path = model_dir or scratch_path(spark, "ratings-model")
+    side = RL.split_label_by_key(["user_id"], TEST_FRACTION, SPLIT_SEED, "known", "new")
+    labelled = _ratings(spark, tables_dir).withColumn("side", side)
+    _fit(labelled.where("side = 'known'")).save(path)
+    return recommend_from_saved(spark, path, labelled.where("side = 'new'"))
+
+
+def recommend_from_saved(spark: SparkSession, model_dir: str, ratings: DataFrame) -> DataFrame:
+    """Ten unrated movies for the users of ``ratings``, whom the saved model need not know; it is not refitted."""
+    factors = R.solve_users(ratings, ALSModel.load(model_dir), FACTOR_PENALTY)
+    return R.recommend_unrated(R.serving_model(spark, model_dir, factors, scratch_path(spark, "serving-model")), TOP_K, ratings)
+
+
+def _popular_unrated(past: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """(user_id, movie_id): for each user the ``k`` movies with most raters that they have not rated.
+
+    Of n rated movies at most n are among the best k + n, so each user looks no further.
+    """
+    by_raters = Window.orderBy(F.desc("raters"), "movie_id")  # one row per movie
+    places = past.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters")).select("movie_id", F.row_number().over(by_raters).alias("place"))
+    rated = past.join(users, "user_id").join(places, "movie_id").groupBy("user_id").agg(F.collect_set("place").alias("rated"))
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.size("rated") + k), "rated"), 1, k)
+    return rated.select("user_id", F.explode(free).alias("place")).join(places, "place").select("user_id", "movie_id")
+
+
+def recommender_backtest(spark: SparkSession, tables_dir: str, cut_off: int = BACKTEST_FROM) -> DataFrame:
+    """Whether ten recommended movies hit what users liked after ``cut_off`` more often than the most popular ones do."""
+    ratings = _ratings(spark, tables_dir)
+    later = F.coalesce(F.col("ts") >= cut_off, F.lit(False))
+    past = feeds.current_ratings(ratings.where(~later)).persist(StorageLevel.MEMORY_AND_DISK)
+    liked = feeds.current_ratings(ratings.where(later)).where((F.col("rating") >= LIKED) | F.isnan("rating"))
+    targets = liked.select("user_id", "movie_id").join(past, ["user_id", "movie_id"], "left_anti")
+    targets = targets.join(past.select("user_id").distinct(), "user_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    users = targets.select("user_id").distinct()
+    tested = users.count()
+    lists = {"popular": _popular_unrated(past, users, TOP_K)}
+    if tested:
+        lists["model"] = R.recommend_unrated(_fit(past), TOP_K, past, users).select("user_id", "movie_id")
+    rows = []
+    for method in ("model", "popular"):
+        found = lists[method].join(targets, ["user_id", "movie_id"]).agg(F.count(F.lit(1)), F.count_distinct("user_id")).first() if tested else (0, 0)
+        rows.append((method, tested, found[0], found[1] / tested if tested else None))
+    return spark.createDataFrame(rows, "method string, users bigint, hits bigint, hit_rate double")
+
+
 # SQL (DuckDB dialect) stating what the jobs above return; the tests compare each job with it.
 _FEED_PARSE_CTE = r"""
 WITH parts AS (

@@ -132,3 +132,9 @@ def latest_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
     best = both.groupBy("user_id", "movie_id").agg(F.max(order_key).alias("_best"))
     return best.select("user_id", "movie_id", F.col("_best.rating").alias("rating"), F.col("_best.ts").alias("ts"))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per (user_id, movie_id): the greatest ``ts`` wins, null being oldest, then the higher rating."""
+    newest = F.max(F.struct(F.col("ts").isNotNull(), F.col("ts").alias("ts"), F.col("rating").alias("rating"))).alias("newest")
+    return ratings.groupBy("user_id", "movie_id").agg(newest).select("user_id", "movie_id", "newest.rating", "newest.ts")
