@@ -119,7 +119,9 @@ def near_duplicate_groups(
         docs.mapInArrow(_sketches(shingle, percent), f"id {id_type}, row_key long, node long, n long, head array<long>"),
         "shingle-sketches",
     )
-    nodes = sketches.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.min("row_key").alias("row_key"), F.first("n").alias("n"))
+    nodes = sketches.where("node is not null").groupBy("node").agg(
+        F.min("id").alias("id"), F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.count(F.lit(1)).alias("copies")
+    )
     sets = _similar_sets(docs, sketches, nodes, shingle, percent)
 
     # Compare all sets with a rare token with one of them, then whatever is not connected by that.
@@ -151,10 +153,13 @@ def _similar_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, shingl
     ``central`` is high for a text whose tokens occur in many others, as the original of many near
     copies. ``tokens`` leaves out what no other set has.
     """
+    # One row stands for all with the same set, so that a text with very many copies adds nothing here.
+    repeated = stored(nodes.where("copies > 1").select("node", F.col("row_key").alias("stands")), "repeated-sets")
+    different = sketches.join(by_size(repeated), "node", "left").where("stands is null or stands = row_key")
     # A token occurs once in a set, so even one in every document is a small part of these rows.
     of_token = Window.partitionBy("token")
     seen = (
-        sketches.select("row_key", F.explode("head").alias("token"))
+        different.select("row_key", F.explode("head").alias("token"))
         .withColumn("sets", F.count(F.lit(1)).over(of_token))
         .where("sets > 1")
         .groupBy("row_key")

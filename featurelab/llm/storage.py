@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from featurelab.session import scratch_path
 
-#: Ids are broadcast up to this many rows (about 100 MB); a larger set is joined by a shuffle.
-BROADCAST_ROWS = 4_000_000
+#: Ids are broadcast up to this many rows (about 110 MB); a larger set is joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,9 +18,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored with ``row_key``, a number of its own for each row, whatever ids the rows have."""
-    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), name)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_keys(df: DataFrame, name: str, column: str = "row_key") -> DataFrame:
+    """``df`` stored with ``column``, a number of its own for each row, whatever ids the rows have."""
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), name)
 
 
 def by_size(small: DataFrame) -> DataFrame:
