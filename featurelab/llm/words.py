@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import weakref
 from collections.abc import Callable
 
 import numpy as np
@@ -17,11 +19,14 @@ _MULTIPLIERS = np.array(
 
 
 class Memo(dict):
-    """Remembers what ``compute`` gives for each key; forgets everything when ``limit`` keys are held."""
+    """Remembers what ``compute`` gives for each key; forgets everything when ``limit`` keys are held, or at a task's end."""
+
+    _held: list[weakref.ref] = []
 
     def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self.compute, self.limit = compute, limit
+        Memo._held.append(weakref.ref(self, Memo._held.remove))
 
     def __missing__(self, key):
         if len(self) >= self.limit:
@@ -62,7 +67,18 @@ def sliced(batches, rows: int = 500):
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
-    pa.default_memory_pool().release_unused()  # Spark keeps Python workers for later tasks
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Forget what memos hold and return unused memory to the system: Spark keeps Python workers for later tasks."""
+    for memo in [held() for held in Memo._held]:
+        if memo is not None:
+            memo.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def as_bytes(column: pa.Array) -> list[bytes | None]:
