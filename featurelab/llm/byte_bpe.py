@@ -8,6 +8,7 @@ same. The text is cut anew at such places, and the pieces are encoded independen
 from __future__ import annotations
 
 import base64
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,24 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+@lru_cache(maxsize=1)
 def _encoder(rank_lines: bytes):
+    """Made once in each Python worker, which runs many tasks."""
     import tiktoken
 
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_lines), special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def _token_bytes(rank_lines: bytes) -> list[bytes]:
+    """The bytes of every id, made once in each Python worker."""
+    ranks = read_ranks(rank_lines)
+    parts = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        parts[rank] = token
+    return parts
+
+
 def _encoded(rank_lines: bytes, names: list[str]):
     """Arrow batches (..., text) to the same columns with the text's ids in place of the text."""
 
@@ -121,10 +134,7 @@ def decode(df: DataFrame, id_col: str, tokens_col: str, rank_lines: bytes) -> Da
     """``id_col`` and ``decoded``, the bytes that the ids of ``tokens_col`` stand for; null ids give no bytes."""
 
     def run(batches):
-        ranks = read_ranks(rank_lines)
-        parts = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            parts[rank] = token
+        parts = _token_bytes(rank_lines)
         for batch in sliced(batches):
             lists = batch.column(1)
             ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
