@@ -113,6 +113,16 @@ def _long_texts(texts: DataFrame, rank_lines: bytes, chunk: int, overlap: int) -
     )
 
 
+def _by_length(df: DataFrame, id_col: str, text_col: str, rank_lines: bytes, chunk: int, overlap: int) -> tuple[DataFrame, DataFrame]:
+    """The texts that one task encodes whole, as (id, text), and the encoded longer ones, as (id, tokens)."""
+    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    is_long = F.coalesce(F.length("text") > F.lit(chunk), F.lit(False))
+    # Few texts are long; they get keys of their own, as ids may repeat.
+    long = stored(docs.where(is_long).withColumn("text_key", F.monotonically_increasing_id()), "long-texts")
+    joined = long.select("text_key", "id").join(_long_texts(long.select("text_key", "text"), rank_lines, chunk, overlap), "text_key")
+    return docs.where(~is_long), joined.select("id", "tokens")
+
+
 def encode(df: DataFrame, id_col: str, text_col: str, rank_lines: bytes, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``id_col`` and ``tokens``, the ids of every text, without special tokens.
 
@@ -120,18 +130,14 @@ def encode(df: DataFrame, id_col: str, text_col: str, rank_lines: bytes, chunk:
     itself. Null texts count as empty and have no ids. There is one row per row of ``df``, whatever
     its id; an empty table gives an empty result.
     """
-    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = docs.schema["id"].dataType.simpleString()
-    is_long = F.coalesce(F.length("text") > F.lit(chunk), F.lit(False))
-    short = docs.where(~is_long).mapInArrow(_encoded(rank_lines, ["id", "tokens"]), f"id {id_type}, tokens array<int>")
-    # Few texts are long; they get keys of their own, as ids may repeat.
-    long = stored(docs.where(is_long).withColumn("text_key", F.monotonically_increasing_id()), "long-texts")
-    joined = long.select("text_key", "id").join(_long_texts(long.select("text_key", "text"), rank_lines, chunk, overlap), "text_key")
-    return short.unionByName(joined.select("id", "tokens")).withColumnRenamed("id", id_col)
+    short, long = _by_length(df, id_col, text_col, rank_lines, chunk, overlap)
+    id_type = short.schema["id"].dataType.simpleString()
+    encoded = short.mapInArrow(_encoded(rank_lines, ["id", "tokens"]), f"id {id_type}, tokens array<int>")
+    return encoded.unionByName(long).withColumnRenamed("id", id_col)
 
 
-def decode(df: DataFrame, id_col: str, tokens_col: str, rank_lines: bytes) -> DataFrame:
-    """``id_col`` and ``decoded``, the bytes that the ids of ``tokens_col`` stand for; null ids give no bytes."""
+def _decoded(rank_lines: bytes, names: list[str]):
+    """Arrow batches (id, ids of tokens) to (id, decoded bytes, ids of tokens)."""
 
     def run(batches):
         parts = _token_bytes(rank_lines)
@@ -139,7 +145,28 @@ def decode(df: DataFrame, id_col: str, tokens_col: str, rank_lines: bytes) -> Da
             lists = batch.column(1)
             ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
             texts = [b"".join(map(parts.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), lists], [id_col, "decoded", tokens_col])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), lists], names)
+
+    return run
+
 
+def decode(df: DataFrame, id_col: str, tokens_col: str, rank_lines: bytes) -> DataFrame:
+    """``id_col`` and ``decoded``, the bytes that the ids of ``tokens_col`` stand for; null ids give no bytes."""
     id_type = df.schema[id_col].dataType.simpleString()
-    return df.select(id_col, tokens_col).mapInArrow(run, f"`{id_col}` {id_type}, decoded binary, `{tokens_col}` array<int>")
+    return df.select(id_col, tokens_col).mapInArrow(
+        _decoded(rank_lines, [id_col, "decoded", tokens_col]), f"`{id_col}` {id_type}, decoded binary, `{tokens_col}` array<int>"
+    )
+
+
+def encode_and_decode(
+    df: DataFrame, id_col: str, text_col: str, rank_lines: bytes, chunk: int = CHUNK, overlap: int = OVERLAP
+) -> DataFrame:
+    """``id_col``, ``decoded`` and ``tokens``: what ``decode`` gives for the result of ``encode``.
+
+    Both steps run in the same Python worker, where one after the other they would need two for each task.
+    """
+    short, long = _by_length(df, id_col, text_col, rank_lines, chunk, overlap)
+    encoded, decoded = _encoded(rank_lines, ["id", "tokens"]), _decoded(rank_lines, ["id", "decoded", "tokens"])
+    id_type = short.schema["id"].dataType.simpleString()
+    both = short.mapInArrow(lambda batches: decoded(encoded(batches)), f"id {id_type}, decoded binary, tokens array<int>")
+    return both.unionByName(decode(long, "id", "tokens", rank_lines)).withColumnRenamed("id", id_col)

@@ -101,7 +101,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``document_tokens`` of the given documents."""
     ranks = _file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    decoded = byte_bpe.decode(byte_bpe.encode(documents, "doc_id", "text", ranks), "doc_id", "tokens", ranks)
+    decoded = byte_bpe.encode_and_decode(documents, "doc_id", "text", ranks)
     return decoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),

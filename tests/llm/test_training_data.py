@@ -171,6 +171,7 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, docs, chunk, overlap):
     got = _by_id(byte_bpe.decode(encoded, "doc_id", "tokens", lines))
     for i, text in _plain(docs).items():
         assert got[i].tokens == library.encode_ordinary(text) and got[i].decoded == text.encode()
+    assert _by_id(byte_bpe.encode_and_decode(docs, "doc_id", "text", lines, chunk, overlap)) == got
 
 
 def test_long_texts_with_blank_lines_have_the_librarys_ids_wherever_they_are_cut(spark):
