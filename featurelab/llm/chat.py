@@ -6,6 +6,8 @@ prefixes. Rolling hashes of the turns tell which logged conversations begin a lo
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,13 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(begun, ["turns", "hash"], "left_anti").select("conversation", "turns", "copies")
 
 
+def _without_marks(text: Column, marks: list[str]) -> Column:
+    """``text`` with a backslash after the first character of every mark in it."""
+    for mark in marks:
+        text = F.regexp_replace(text, F.lit(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})"), F.lit(mark[0].replace("$", r"\$") + "\\\\"))
+    return text
+
+
 def chat_texts(
     df: DataFrame,
     conversation_col: str,
@@ -64,6 +73,10 @@ def chat_texts(
     ``copies`` (equal logs, this one included) and ``chat``, the turns rendered in order between
     ``turn_start``, where ``{role}`` stands for the role, and ``turn_end``.
 
+    Roles and texts cannot start or end a turn: a backslash after its first character breaks up any
+    ``turn_start`` (what comes before the role) or ``turn_end`` in them. Markers of one character are
+    too common in texts for that and stay.
+
     A null role reads as ``unknown`` and a null text as empty. Turns without a number come last,
     ordered by content. A turn logged twice (same number, role and text) counts once; different turns
     with one number all stay. Turns without a conversation id form one conversation. An empty table
@@ -80,9 +93,10 @@ def chat_texts(
     kept = stored(maximal_conversations(turns.select("conversation", "turn", "content")), "kept-conversations")
     kept = kept.withColumnRenamed("conversation", "kept_id")
     before, after = turn_start.split("{role}")
+    marks = [mark for mark in (before.strip(), turn_end.strip()) if len(mark) > 1]
     rendered = F.transform(
         F.array_sort(F.collect_set(_turn(F.col("role"), F.col("text")))),
-        lambda t: F.concat(F.lit(before), t["role"], F.lit(after), t["text"], F.lit(turn_end)),
+        lambda t: F.concat(F.lit(before), _without_marks(t["role"], marks), F.lit(after), _without_marks(t["text"], marks), F.lit(turn_end)),
     )
     return (
         turns.join(by_size(kept), F.col("conversation").eqNullSafe(F.col("kept_id")))
