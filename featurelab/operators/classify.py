@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.text import tokenize_sql
+from featurelab.session import spread
 
 
 def logistic(max_iter: int = 10, reg_param: float = 0.01, tol: float = 1e-6, **params) -> LogisticRegression:
@@ -73,19 +74,23 @@ def tune_text_classifier(
     Returns a row (buckets, penalty, mean area under the ROC curve, best) per pair and the model fitted
     on all rows with the best one. Ties go to fewer buckets, then to the larger penalty.
     """
-    pipeline = text_classifier()
-    _, hashing, lr = pipeline.getStages()
+    tokenizer, hashing, lr = text_classifier().getStages()
     # The first of equally good settings wins.
     pairs = [(n, penalty) for n in sorted(buckets) for penalty in sorted(penalties, reverse=True)]
-    settings = [{hashing.numFeatures: n, lr.regParam: penalty} for n, penalty in pairs]
+    settings = [{lr.featuresCol: f"features_{n}", lr.regParam: penalty} for n, penalty in pairs]
     search = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=settings, evaluator=_roc_area(), numFolds=folds, foldCol="fold", parallelism=parallelism
+        estimator=lr, estimatorParamMaps=settings, evaluator=_roc_area(), numFolds=folds, foldCol="fold", parallelism=parallelism
     )
-    rows = df.withColumn("fold", F.floor(F.rand(seed) * folds).cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Nothing is learned before the regression, so texts are tokenised and hashed once for all folds and penalties.
+    rows = tokenizer.transform(spread(df.withColumn("fold", F.floor(F.rand(seed) * folds).cast("int"))))
+    for n in sorted(set(buckets)):
+        rows = hashing.copy({hashing.numFeatures: n, hashing.outputCol: f"features_{n}"}).transform(rows)
+    rows = rows.select("label", "fold", *[f"features_{n}" for n in sorted(set(buckets))]).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = search.fit(rows)
     rows.unpersist()
     chosen = max(range(len(pairs)), key=lambda k: (fitted.avgMetrics[k], -k))
-    return [(*pair, float(auc), k == chosen) for k, (pair, auc) in enumerate(zip(pairs, fitted.avgMetrics))], fitted.bestModel
+    best = PipelineModel([tokenizer, hashing.copy({hashing.numFeatures: pairs[chosen][0]}), fitted.bestModel.setFeaturesCol(hashing.getOutputCol())])
+    return [(*pair, float(auc), k == chosen) for k, (pair, auc) in enumerate(zip(pairs, fitted.avgMetrics))], best
 
 
 def _roc_area() -> BinaryClassificationEvaluator:

@@ -68,3 +68,12 @@ def test_movie_report_adds_up(spark, sf0001):
     for r in rows:
         judged, liked, left = tuple(counts[r.movie_id])[1:] if r.movie_id in counts else (0, 0, 0)
         assert r.judged_reviews == judged and liked <= r.positive_reviews <= liked + left and (r.mean_rating is None) == (r.raters == 0)
+
+
+def test_tuning_hashes_the_texts_once_for_each_bucket_count(spark, monkeypatch):
+    hashed, transform = [], C.HashingTF._transform
+    monkeypatch.setattr(C.HashingTF, "_transform", lambda stage, df: hashed.append(stage.getNumFeatures()) or transform(stage, df))
+    reviews = spark.createDataFrame([(f"{'good' if k % 2 else 'bad'} film {k % 7}", float(k % 2)) for k in range(90)], "text string, label double")
+    rows, best = C.tune_text_classifier(reviews, (20, 50), (0.01, 0.1), folds=3, seed=1)
+    assert sorted(hashed) == [20, 50] and len(rows) == 4
+    assert best.transform(reviews).where("prediction = label").count() == 90
