@@ -11,6 +11,8 @@ from featurelab.functions.times import FIRST_SECOND, LAST_SECOND
 
 #: Sketch sizes: the distinct count has a standard error of 0.6%, a quantile's rank one of about 0.3%.
 _DISTINCT_SIZE, _QUANTILE_SIZE = 15, 1000
+#: A key with more facts or more updates than this is merged in several tasks.
+BUSY = 100_000
 
 
 def as_of(facts: DataFrame, updates: DataFrame, key: str, time: str, order: str, values: Sequence[str], changed: str, blocks: int) -> DataFrame:
@@ -20,20 +22,24 @@ def as_of(facts: DataFrame, updates: DataFrame, key: str, time: str, order: str,
     ``changed`` becomes the time of the newest of those updates. Facts without a time or an earlier
     update get nulls; none is lost or repeated.
 
-    Facts and updates are merged in the order of time. Time is cut into ``blocks`` with about equally
-    many facts, and each key's block is merged by itself, so that a key with very many rows is spread
-    over tasks. What holds at the start of a block comes from one row per key and earlier block.
+    Facts and updates are merged in the order of time. For keys with very many rows, time is cut into
+    ``blocks`` with about equally many facts, and each block is merged by itself, so that such a key is
+    spread over tasks. What holds at the start of a block comes from one row per key and earlier block.
     """
+    counts = [df.groupBy(F.col(key).alias("busy")).count().where(F.col("count") > BUSY).select("busy") for df in (facts, updates)]
+    busy = F.broadcast(counts[0].union(counts[1]).distinct().withColumn("cut", F.lit(True)))
     cuts = facts.agg(F.percentile_approx(time, [k / blocks for k in range(1, blocks)], 10 * blocks)).first()[0] if blocks > 1 else None
     cuts = F.lit(sorted(set(cuts))) if cuts else F.array().cast("array<long>")
-    block = F.when(F.col(time).isNotNull(), F.size(F.filter(cuts, lambda cut: cut <= F.col(time)))).alias("block")
+    block = F.when(F.col("cut").isNull(), -1).when(F.col(time).isNotNull(), F.size(F.filter(cuts, lambda cut: cut <= F.col(time)))).alias("block")
+    marked = lambda df: df.join(busy, F.col(key).eqNullSafe(F.col("busy")), "left")
     held = [*values, changed]
     fact = F.struct(*facts.columns)
-    events = updates.select(F.col(key).alias("key"), block, F.col(time).alias("at"), F.lit(0).alias("kind"), F.col(order).alias("nth"), *values, F.col(time).alias(changed))
-    rows = facts.select(F.col(key).alias("key"), block, F.col(time).alias("at"), F.lit(1).alias("kind"), fact.alias("fact"))
+    events = marked(updates).select(F.col(key).alias("key"), block, F.col(time).alias("at"), F.lit(0).alias("kind"), F.col(order).alias("nth"), *values, F.col(time).alias(changed))
+    rows = marked(facts).select(F.col(key).alias("key"), block, F.col(time).alias("at"), F.lit(1).alias("kind"), fact.alias("fact"))
 
     newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("at", "nth", c))).alias(c) for c in held]
-    in_block = events.select("key", "block", "at", "nth", *held).unionByName(rows.select("key", "block").distinct(), allowMissingColumns=True)
+    is_cut = "block is null or block >= 0"
+    in_block = events.where(is_cut).select("key", "block", "at", "nth", *held).unionByName(rows.where(is_cut).select("key", "block").distinct(), allowMissingColumns=True)
     in_block = in_block.groupBy("key", "block").agg(*newest)
     earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     begun = in_block.select("key", "block", F.lit(-1).alias("kind"), *[F.last(F.col(c)[c], ignorenulls=True).over(earlier).alias(c) for c in held])

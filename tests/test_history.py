@@ -36,6 +36,17 @@ def test_values_as_of_a_time_with_a_hot_user(spark):
     assert rows_of(df) == sorted([(*fact, newest(fact, 3), newest(fact, 4), newest(fact, 1)) for fact in facts], key=repr)
 
 
+def test_cutting_busy_keys_changes_no_value(spark, monkeypatch):
+    r = random.Random(6)
+    facts = spark.createDataFrame([(r.choice([1, 1, 1, 2, 3, None]), r.choice([None, *range(60)]), k) for k in range(300)], "u int, t long, fact int")
+    updates = spark.createDataFrame([(r.choice([1, 2, 2, 3, None]), r.randint(0, 60), k, r.choice([None, "x", "y"])) for k in range(90)], "u int, t long, n int, color string")
+    found = []
+    for busy in (1000, 80, 0):
+        monkeypatch.setattr(H, "BUSY", busy)
+        found.append(rows_of(H.as_of(facts, updates, "u", "t", "n", ["color"], "changed", 5)))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 300
+
+
 def test_means_stay_right_over_several_merges(spark, tmp_path):
     """Made-up feeds: one replaces a rating, one brings a new movie and a NaN leaves again."""
     rate = lambda rows: spark.createDataFrame(rows, "user_id int, movie_id int, rating float, ts long")
