@@ -4,6 +4,9 @@ Both token sequences are laid out as byte ranges, sorted together by where they
 end so far is carried along; where the next token starts at it, no token reaches across, and a new
 group begins. Two tokens are linked if their ranges end together, which only the last ones of a
 group do. How often two tokens are linked in all texts shows which ones stand for each other.
+
+Both tokenizers begin a new token at a space between two words. So every distinct word of some
+texts is encoded and grouped once, and a text's tokens are those of its words in order.
 """
 
 from __future__ import annotations
@@ -11,27 +14,32 @@ from __future__ import annotations
 import hashlib
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.llm.storage import stored, with_row_keys
-from featurelab.llm.token_files import TextEncoder, byte_level_tokens
-from featurelab.llm.words import sliced
+from featurelab.llm.token_files import TextEncoder, byte_level_tokens, split_words
+from featurelab.llm.words import as_bytes, sliced
 
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
+#: What follows a token's id in the text of groups: more tokens of its side, the other side or the next group.
+_SIGNS = ",|;"
 
 
 @lru_cache(maxsize=1)
 def _pieces(model: bytes):
-    """A piece tokenizer and the bytes of its pieces, loaded once in each Python worker."""
+    """A piece tokenizer, the bytes of its pieces and whether words are encoded apart, loaded once in each Python worker."""
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=model)
     pieces = [processor.id_to_piece(k) for k in range(processor.get_piece_size())]
-    return processor, [bytes.fromhex(m[1]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
+    apart = not any("▁" in piece.lstrip("▁") for piece in pieces)  # no piece goes on into the next word
+    return processor, [bytes.fromhex(m[1]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces], apart
 
 
 def coalesced(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,35 +58,59 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
 
 
+def _token_lists(found: list[list[int]]) -> pa.ListArray:
+    """A list column of the ids found for each word."""
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    return _lists(np.fromiter(chain.from_iterable(found), np.int32, counts.sum()), counts)
+
+
+def _given_back(tokens: pa.ListArray, token_bytes: pa.Array, words: pa.Array) -> np.ndarray:
+    """Which of the words their tokens' bytes are equal to."""
+    told = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, token_bytes.take(tokens.values)), b"")
+    return pc.equal(told, words).to_numpy(zero_copy_only=False)
+
+
 def _aligned(byte_tokenizer: str, piece_model: bytes):
-    """Arrow batches (id, text) to (id, a, b, a_sizes, b_sizes), as ``align_tokens`` returns them."""
+    """Arrow batches (id, text) to (ids, words, places, ends).
+
+    ``words`` has the tokens of every distinct word of the batch, with the space before it, in the
+    columns a, b, a_sizes and b_sizes of ``align_tokens``. A text is made up of the words at its part
+    of ``places``, which ends at its part of ``ends``.
+    """
 
     def run(batches):
-        encoder, a_bytes = TextEncoder(byte_tokenizer, 200_000), byte_level_tokens(byte_tokenizer)
-        processor, b_bytes = _pieces(piece_model)
-        a_lengths, b_lengths = (np.array([*map(len, tokens)], np.int64) for tokens in (a_bytes, b_bytes))
+        encoder, a_bytes = TextEncoder(byte_tokenizer), pa.array(byte_level_tokens(byte_tokenizer), pa.binary())
+        processor, b_bytes, apart = _pieces(piece_model)
+        b_bytes = pa.array(b_bytes, pa.binary())
+        a_lengths, b_lengths = (pc.binary_length(tokens).to_numpy().astype(np.int64) for tokens in (a_bytes, b_bytes))
+        split = split_words if apart else lambda text: [text]
         for batch in sliced(batches, 200):
-            a, b = [], []
-            for text in batch.column(1).to_pylist():
-                ids = processor.encode(text or "")
-                same = b"".join(map(b_bytes.__getitem__, ids)) == f" {text}".encode() if text else False
-                found = np.frombuffer(encoder.encode(f" {text}"), np.int32) if same else np.empty(0, np.int32)
-                same = same and int(a_lengths[found].sum()) == len(text.encode()) + 1
-                a.append(found if same else found[:0])
-                b.append(np.array(ids if same else [], np.int32))
-            of_row = [np.repeat(np.arange(len(x)), [*map(len, x)]) for x in (a, b)]
-            a, b = np.concatenate([np.empty(0, np.int32), *a]), np.concatenate([np.empty(0, np.int32), *b])
-            # Texts follow each other as one, since both sides end with every text.
-            groups = coalesced(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
-            first = np.unique(groups[0], return_index=True)[1]
-            groups_in_row = np.bincount(of_row[0][first], minlength=batch.num_rows)
-            tokens = [_lists(ids, np.bincount(rows, minlength=batch.num_rows)) for ids, rows in zip((a, b), of_row)]
-            sizes = [_lists(np.bincount(group), groups_in_row) for group in groups]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *tokens, *sizes], ["id", "a", "b", "a_sizes", "b_sizes"])
+            texts = [split(text) if text else [] for text in batch.column(1).to_pylist()]
+            distinct = [*dict.fromkeys(chain.from_iterable(texts))]
+            a, b = _token_lists([*map(encoder.after_space, distinct)]), _token_lists(processor.encode(distinct, num_threads=1))
+            spaced = pa.array([f" {word}" for word in distinct], pa.string()).cast(pa.binary())
+            same = _given_back(a, a_bytes, spaced) & _given_back(b, b_bytes, spaced)
+            a, b = (pc.if_else(pa.array(same), side, pa.scalar([], side.type)) for side in (a, b))
+            # Words follow each other as one text, since both sides end with every word.
+            groups = coalesced(np.cumsum(a_lengths[a.values.to_numpy()]), np.cumsum(b_lengths[b.values.to_numpy()]))
+            word_of = np.repeat(np.arange(len(distinct)), _lengths(a))
+            groups_in_word = np.bincount(word_of[np.unique(groups[0], return_index=True)[1]], minlength=len(distinct))
+            sizes = [_lists(np.bincount(group), groups_in_word) for group in groups]
+            place = dict(zip(distinct, range(len(distinct))))
+            places = [np.fromiter(map(place.__getitem__, words), np.int64, len(words)) for words in texts]
+            places = [row if same[row].all() else row[:0] for row in places]
+            words = pa.RecordBatch.from_arrays([a, b, *sizes], ["a", "b", "a_sizes", "b_sizes"])
+            yield batch.column(0), words, np.concatenate([np.empty(0, np.int64), *places]), np.cumsum([0, *map(len, places)])
 
     return run
 
 
+def _of_texts(lists: pa.ListArray, places: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """The lists of all words of a text as one, for every text."""
+    taken = lists.take(pa.array(places))
+    return pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[ends], pa.int32()), taken.values)
+
+
 def align_tokens(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
     """The tokens of every text by two tokenizers, and how they group.
 
@@ -92,9 +124,15 @@ def align_tokens(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str,
     give back byte for byte. There is one row per row of ``df``, whatever its id; an empty table gives
     an empty result.
     """
+    aligned = _aligned(byte_tokenizer, piece_model)
+
+    def run(batches):
+        for ids, words, places, ends in aligned(batches):
+            yield pa.RecordBatch.from_arrays([ids, *(_of_texts(column, places, ends) for column in words.columns)], ["id", *words.schema.names])
+
     id_type = df.schema[id_col].dataType.simpleString()
     columns = f"id {id_type}, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
-    return df.select(id_col, text_col).mapInArrow(_aligned(byte_tokenizer, piece_model), columns).withColumnRenamed("id", id_col)
+    return df.select(id_col, text_col).mapInArrow(run, columns).withColumnRenamed("id", id_col)
 
 
 def _parts(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -103,32 +141,28 @@ def _parts(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 @lru_cache(maxsize=4)
-def _names(bits: int, signs: str) -> np.ndarray:
-    """The digits of all ids of so many bits, with each of the signs after them."""
-    return np.array([[f"{id_}{sign}" for sign in signs] for id_ in range(1 << bits)], object)
-
-
-def _named(ids: np.ndarray, ends: np.ndarray, signs: str) -> np.ndarray:
-    """Ids as text, those at ``ends`` followed by the second sign and others by the first."""
-    last = np.zeros(len(ids), np.int64)
-    last[ends] = 1
-    return _names(int(ids.max(initial=0)).bit_length(), signs)[ids, last]
+def _names(bits: int) -> pa.Array:
+    """The digits of all ids of so many bits, with each sign that may follow them."""
+    return pa.array([f"{id_}{sign}" for id_ in range(1 << bits) for sign in _SIGNS], pa.string())
 
 
-def _groups_texts(batch: pa.RecordBatch) -> list[str]:
-    """Every row's groups as ``a1,a2|b1;a3|b2,b3``, with the ids of each group's tokens."""
-    a, b, a_sizes, b_sizes = _parts(batch)
+def _groups_texts(words: pa.RecordBatch) -> pa.Array:
+    """Every word's groups as ``a1,a2|b1;a3|b2,b3;``, with the ids of each group's tokens."""
+    a, b, a_sizes, b_sizes = _parts(words)
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    parts = np.empty(len(a) + len(b), object)
+    parts = np.empty(len(a) + len(b), np.int64)
     # A token of a comes after all of b in earlier groups, one of b after all of a up to its own group.
-    parts[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = _named(a, a_ends - 1, ",|")
-    parts[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = _named(b, b_ends - 1, ",;")
-    parts, ends = parts.tolist(), np.cumsum([0, *(_lengths(batch, "a") + _lengths(batch, "b"))]).tolist()
-    return ["".join(parts[start:end])[:-1] for start, end in zip(ends, ends[1:])]
+    parts[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a
+    parts[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b
+    signs = np.full(len(parts), _SIGNS.index(","))
+    signs[a_ends + b_ends - b_sizes - 1], signs[a_ends + b_ends - 1] = _SIGNS.index("|"), _SIGNS.index(";")
+    names = _names(int(parts.max(initial=0)).bit_length()).take(pa.array(parts * len(_SIGNS) + signs))
+    ends = np.insert(np.cumsum(_lengths(words.column("a")) + _lengths(words.column("b"))), 0, 0)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names), "")
 
 
-def _lengths(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return np.diff(batch.column(name).offsets.to_numpy()).astype(np.int64)
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return np.diff(lists.offsets.to_numpy()).astype(np.int64)
 
 
 def token_links(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
@@ -141,13 +175,15 @@ def token_links(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str,
     aligned = _aligned(byte_tokenizer, piece_model)
 
     def run(batches):
-        for batch in aligned(batches):
-            a, b, a_sizes, b_sizes = _parts(batch)
-            groups = _lengths(batch, "a_sizes")
-            links = [_lists(ids[np.cumsum(sizes) - 1], groups) for ids, sizes in ((a, a_sizes), (b, b_sizes))]
-            digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in _groups_texts(batch)]
+        for ids, words, places, ends in aligned(batches):
+            a, b, a_sizes, b_sizes = _parts(words)
+            groups = _lengths(words.column("a_sizes"))
+            links = [_lists(tokens[np.cumsum(sizes) - 1], groups) for tokens, sizes in ((a, a_sizes), (b, b_sizes))]
+            counts = [np.diff(np.insert(np.cumsum(_lengths(words.column(name))[places]), 0, 0)[ends]) for name in ("a", "b")]
+            texts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _groups_texts(words).take(pa.array(places)))
+            digests = [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in as_bytes(pc.binary_join(texts, ""))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(_lengths(batch, name)) for name in ("a", "b")), *links, pa.array(digests, pa.string())],
+                [ids, *map(pa.array, counts), *(_of_texts(column, places, ends) for column in links), pa.array(digests, pa.string())],
                 ["id", "n_a", "n_b", "a_links", "b_links", "groups_sha256"],
             )
 

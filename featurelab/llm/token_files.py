@@ -7,10 +7,13 @@ reader can pick documents by id, or read lengths and offsets alone.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
 
 
+def split_words(text: str) -> list[str]:
+    """The parts of a text between single spaces; each but the first is encoded with the space before it."""
+    return _WORD_BREAK.split(text)
+
+
 def _byte_letters() -> dict[int, str]:
     """The letters that byte-level vocabularies write bytes as: printable ones stay, others follow from 256."""
     others = [b for b in range(256) if b == 32 or not chr(b).isprintable()]
@@ -39,41 +47,54 @@ def _byte_letters() -> dict[int, str]:
 def byte_level_tokens(tokenizer_json: str) -> list[bytes]:
     """The bytes of every token, by its id."""
     letters = {letter: byte for byte, letter in _byte_letters().items()}
-    tokens = _tokenizer(tokenizer_json).get_vocab(with_added_tokens=False)
+    tokens = json.loads(tokenizer_json)["model"]["vocab"]
     known = {id_: bytes(map(letters.__getitem__, token)) for token, id_ in tokens.items() if letters.keys() >= set(token)}
     return [known.get(id_, b"") for id_ in range(max(known) + 1)]
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(tokenizer_json: str):
-    """Loaded once in each Python worker, which runs many tasks."""
+def _piece_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Gives the ids of a match of ``SPLIT_PATTERN``; made once in each Python worker, which runs many tasks.
+
+    Mostly the ids of joined tokens rise in the order of the merges. Then joining the pair with the
+    lowest id first, as tiktoken does, gives the same ids as the file's own library in much less time.
+    """
+    model, tokens = json.loads(tokenizer_json)["model"], byte_level_tokens(tokenizer_json)
+    joined = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    ranks = {tokens[id_]: id_ for id_ in [*(k for k, token in enumerate(tokens) if len(token) == 1), *joined]}
+    if len(ranks) == 256 + len(joined) and all(a < b for a, b in pairwise(joined)):
+        import tiktoken
+
+        return tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(tokenizer_json)
+    own, letters = Tokenizer.from_str(tokenizer_json).model, str.maketrans({chr(byte): letter for byte, letter in _byte_letters().items()})
+    return lambda piece: [token.id for token in own.tokenize(piece.encode().decode("latin-1").translate(letters))]
 
 
 class TextEncoder:
-    """Encodes texts by a byte-level BPE tokenizer file, asking the tokenizer's model for new words only."""
+    """Encodes texts by a byte-level BPE tokenizer file, each new word once."""
 
     def __init__(self, tokenizer_json: str, remembered: int = 400_000):
-        self.model = _tokenizer(tokenizer_json).model
-        self.letters = str.maketrans({chr(byte): letter for byte, letter in _byte_letters().items()})
+        self.piece = _piece_encoder(tokenizer_json)
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.words = Memo(self._word, remembered)
 
-    def _pieces(self, pieces: list[str]) -> bytes:
-        ids = array("i")
-        for piece in pieces:
-            ids.extend([token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])
-        return ids.tobytes()
+    def _ids(self, pieces: list[str]) -> list[int]:
+        return [*chain.from_iterable(map(self.piece, pieces))]
+
+    def after_space(self, word: str) -> list[int]:
+        """The ids of a space and a word, which may be any text; they are not remembered."""
+        return self.piece(f" {word}") if word.isalpha() else self._ids(self.pattern.findall(f" {word}"))
 
     def _word(self, word: str) -> bytes:
-        return self._pieces([f" {word}"] if word.isalpha() else self.pattern.findall(f" {word}"))
+        return array("i", self.after_space(word)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers. Names of special tokens are ordinary text."""
-        first, *words = _WORD_BREAK.split(text)
-        return b"".join([self._pieces(self.pattern.findall(first)), *map(self.words.__getitem__, words)])
+        first, *words = split_words(text)
+        return b"".join([array("i", self._ids(self.pattern.findall(first))).tobytes(), *map(self.words.__getitem__, words)])
 
 
 def write_token_files(df: DataFrame, id_col: str, text_col: str, path: str, tokenizer_json: str, end_id: int = 2) -> None:

@@ -1,12 +1,17 @@
 """Alignment of two tokenizers against a plain version that compares byte offsets."""
 
 import hashlib
+import io
+import json
 import os
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from featurelab.llm import token_alignment
+from featurelab.llm.token_files import TextEncoder
 
 # Made-up texts, odd ones among them.
 TEXTS = [
@@ -82,3 +87,36 @@ def test_rows_without_an_id_or_with_a_shared_one_stay_apart(spark, tokenizers):
 def test_an_empty_table_gives_an_empty_result(spark, tokenizers):
     df = spark.createDataFrame([], "doc long, text string")
     assert token_alignment.link_usage(df, "doc", "text", *tokenizers).collect() == []
+
+
+def test_repeated_words_are_encoded_and_grouped_once(tokenizers):
+    texts = pa.record_batch([[1, 2, 3, 4], ["the cat and the cat", "and the  end", None, "cat"]], ["id", "text"])
+    [(ids, words, places, ends)] = token_alignment._aligned(*tokenizers)([texts])
+    assert (ids.to_pylist(), words.num_rows) == ([1, 2, 3, 4], 4)
+    assert (places.tolist(), ends.tolist()) == ([0, 1, 2, 0, 1, 2, 3, 1], [0, 5, 7, 7, 8])
+
+
+def test_pieces_that_span_words_are_kept(spark, tokenizers):
+    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
+    model = io.BytesIO()
+    lines = iter(["of the cat", "of the dog", "of the end"] * 50)
+    SentencePieceTrainer.train(
+        sentence_iterator=lines, model_writer=model, model_type="bpe", vocab_size=40, split_by_whitespace=False, hard_vocab_limit=False, minloglevel=2
+    )
+    want = SentencePieceProcessor(model_proto=model.getvalue()).encode("of the cat")
+    df = spark.createDataFrame([(1, "of the cat")], "doc long, text string")
+    [row] = token_alignment.align_tokens(df, "doc", "text", tokenizers[0], model.getvalue()).collect()
+    assert row.b == want and len(want) < 3
+
+
+def test_a_tokenizer_whose_ids_do_not_follow_its_merges(tokenizers):
+    from tokenizers import Tokenizer
+
+    file = json.loads(tokenizers[0])
+    joined = ["".join(pair) for pair in file["model"]["merges"]]
+    file["model"]["vocab"] |= {token: 256 + k for k, token in enumerate(reversed(joined))}
+    other, text = json.dumps(file), " the cats, and 12 unbelievable  dogs"
+    want = Tokenizer.from_str(other).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(TextEncoder(other).encode(text), np.int32).tolist() == want
+    assert want != np.frombuffer(TextEncoder(tokenizers[0]).encode(text), np.int32).tolist()
