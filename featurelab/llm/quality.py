op8: find word shapes of a whole text at once

Symptom: quality_scores took 656 CPU seconds per GB of documents, nearly all of them in Python workers.
Evidence: a profile shows two memos of single words, one for their shapes and one for their codes, that new words kept missing and clearing; the codes only told whether a word repeats the one before.
Fix: a text's letters and digits are translated and their runs shortened before it is split, so only the few distinct shapes are remembered; neighbouring words are compared as they are.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 629 -> 372 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 1 -> 1 MB; at 6 GB of input CPU 3967 -> 2230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 112 -> 58 s, peak JVM execution memory of a task 1 -> 1 MB; with hot keys, at 0.6 GB of input CPU 367 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1 -> 1 MB.

@@ -9,42 +9,43 @@ written (case, punctuation, repetition), in any language, and not what it is abo
 from __future__ import annotations
 
 import re
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.words import Memo, as_bytes, coded, ngrams, sliced
+from featurelab.llm.words import as_bytes, coded, ngrams, sliced, word_codes
 
 #: The model is fitted on this many labelled texts at most, chosen by a hash of their ids.
 SAMPLE = 10_000
 FEATURES = 1 << 18
 _LONGEST, _PASSES, _PENALTY, _HELD_BACK = 3, 10, 1.0, 5
-#: Words whose codes a Python worker remembers.
+#: Shapes whose codes a Python worker remembers.
 _REMEMBERED = 100_000
 
-_RUNS = re.compile(rb"[a-z\x80-\xff]+|[A-Z]+|[0-9]+")
+_SMALL, _CAPITALS, _DIGITS = bytes([*range(97, 123), *range(128, 256)]), bytes(range(65, 91)), bytes(range(48, 58))
+_KINDS = bytes.maketrans(_SMALL + _CAPITALS + _DIGITS, b"a" * len(_SMALL) + b"A" * len(_CAPITALS) + b"0" * len(_DIGITS))
+_REPEATED = re.compile(rb"(?<=a)a+|(?<=A)A+|(?<=0)0+")
 
 
-def _shape(word: bytes) -> int:
-    """The code of a word with each run of small letters, capitals or digits written as one a, A or 0."""
-    kind = lambda run: b"a" if run[0][0] > 90 else b"A" if run[0][0] > 57 else b"0"
-    return xxhash.xxh64_intdigest(_RUNS.sub(kind, word))
+def _shapes(text: bytes) -> list[bytes]:
+    """The words of a text with each run of small letters, capitals or digits written as one a, A or 0."""
+    return _REPEATED.sub(b"", text.translate(_KINDS)).split()
 
 
 class TextFeatures:
     """The numbers of the features that a text has."""
 
     def __init__(self):
-        self.shapes, self.words = Memo(_shape, _REMEMBERED), Memo(xxhash.xxh64_intdigest, _REMEMBERED)
+        self.codes = word_codes(_REMEMBERED)
 
     def of(self, text: bytes | None) -> np.ndarray:
         """Sorted; the empty text has the feature 0 alone, and all texts have it."""
         words = (text or b"").split()
-        codes, shapes = coded(words, self.words), coded(words, self.shapes)
-        shapes[1:] += codes[1:] == codes[:-1]  # the word before is repeated
+        shapes = coded(_shapes(text or b""), self.codes)
+        shapes[1:] += np.fromiter(map(eq, words[1:], words), bool)  # the word before is repeated
         found = [ngrams(shapes, n) % np.uint64(FEATURES) for n in range(1, _LONGEST + 1)]
         return np.unique(np.concatenate([np.zeros(1, np.uint64), *found])).astype(np.int32)
 

@@ -110,6 +110,22 @@ def test_bad_texts_go_without_others_that_share_their_id(spark):
     assert sorted(quality.good_texts(df, "text", model, 0.3).collect(), key=str) == [(1, "good"), (None, "good")]
 
 
+def test_quality_features_remember_shapes_and_not_words():
+    features = quality.TextFeatures()
+    one = features.of("Hello 12 times, HTML5 café".encode())
+    assert np.array_equal(one, features.of("World 7 days, X4 été".encode())) and len(features.codes) == 5
+    assert not np.array_equal(features.of(b"no no"), features.of(b"no on"))
+    assert features.of(None).tolist() == features.of(b" ").tolist() == [0]
+
+
+def test_word_shapes_equal_those_of_single_words():
+    r, kinds = random.Random(3), [(rb"[a-z\x80-\xff]+", b"a"), (rb"[A-Z]+", b"A"), (rb"[0-9]+", b"0")]
+    for _ in range(300):
+        text = bytes(r.choices(b"abzAZ09.,! \t\n\x1c\x85\xa0\xc3", k=40))
+        pattern = re.compile(b"|".join(b"(%s)" % run for run, _ in kinds))
+        assert quality._shapes(text) == [pattern.sub(lambda m: kinds[m.lastindex - 1][1], word) for word in text.split()]
+
+
 def test_mix_meets_every_target(spark, docs):
     rows = mixing.mix_sources(docs, "doc_id", "source", mixing.word_count(F.col("text"))).collect()
     taken, target, size = Counter(), {}, {}
