op1: draw the parts of lexicon words once, hash words without a memo

Symptom: document_fingerprints took 1015 CPU seconds per GB of documents, most of them in Python workers.
Evidence: a profile shows that every text drew the lexicon parts of all its words anew, and that looking up a word's code among hundreds of thousands took longer than hashing the word.
Fix: each task draws the parts of the lexicon's words once and texts look them up; word codes are hashed directly.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 891 -> 951 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10333 -> 6237 s, shuffle 8.00 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 24.19 GB, longest task 95 -> 62 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 723 -> 577 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter, defaultdict
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.words import Memo, as_bytes, mixed, sliced, word_codes
+from featurelab.llm.words import Memo, as_bytes, mixed, sliced
 
 #: Lexicon parts hold 1, 1/2, 1/4 ... of the words, this many parts of each size.
 SIZES, PARTS = 12, 32
@@ -28,19 +30,23 @@ _SAMPLES = 8
 _FACTORS = mixed(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _samples(words: list[int]) -> np.ndarray:
+def _codes(words: Collection[bytes]) -> np.ndarray:
+    """The words' 64-bit codes: hashing a word takes less time than looking it up among many."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _samples(codes: np.ndarray) -> np.ndarray:
     """The lowest of the hashes of all runs of word codes, for several hashes: near copies have most of them in common."""
-    codes = np.array(words if len(words) > 2 else words * 3, np.uint64)
+    codes = codes if len(codes) > 2 else np.tile(codes, 3)
     runs = (codes[:-2] * _FACTORS[0] + codes[1:-1]) * _FACTORS[1] + codes[2:]
     return (_FACTORS[:, None] * runs).min(axis=1)
 
 
 def _all_samples(batches):
     """Arrow batches (text) to (sample)."""
-    codes = word_codes()
     for batch in sliced(batches):
         texts = ((text or b"").lower().split() for text in as_bytes(batch.column(0)))
-        found = [_samples([*map(codes.__getitem__, words)]) for words in texts if words]
+        found = [_samples(_codes(words)) for words in texts if words]
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["sample"])
 
 
@@ -52,7 +58,7 @@ def _document_counts(frequent: dict[int, int]):
     """
 
     def run(batches):
-        codes, counts = word_codes(), defaultdict(Counter)
+        counts = defaultdict(Counter)
 
         def told():
             words = np.array([word for held in counts.values() for word in held], np.uint64).view(np.int64)
@@ -63,14 +69,14 @@ def _document_counts(frequent: dict[int, int]):
 
         for batch in sliced(batches):
             for text in as_bytes(batch.column(0)):
-                words = [*map(codes.__getitem__, (text or b"").lower().split())]
-                if not words:
+                words = _codes((text or b"").lower().split())
+                if not len(words):
                     continue
                 copies = 1
                 if frequent:
                     copies = sorted(frequent.get(s, 1) for s in _samples(words).tolist())[_SAMPLES // 2]
                 held = counts[copies]
-                held.update(set(words))
+                held.update(set(words.tolist()))
                 held[0] += 1
                 if sum(map(len, counts.values())) > _HELD * 5:
                     yield told()
@@ -98,27 +104,32 @@ def lexicon_words(df: DataFrame, text_col: str, least_idf: float = LEAST_IDF, mo
     return np.array([row.word for row in found if row.word and row.groups <= most * (1 + 1e-9)], np.int64)
 
 
+def _sizes(words: np.ndarray) -> np.ndarray:
+    """For each word, the number of the smallest size at which it is in the first part, the second and so on."""
+    # A word is in part k of size s if its k-th draw ends in s zero bits at least.
+    draws = mixed(words[:, None] + np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return np.minimum(np.bitwise_count(~draws & (draws - np.uint64(1))), SIZES - 1).astype(np.uint8)
+
+
 class Fingerprints:
     """Computes fingerprints, as arrays of 8-bit hashes, by a lexicon."""
 
     def __init__(self, words: np.ndarray):
-        self.codes, self.lexicon = word_codes(), frozenset(words.view(np.uint64).tolist())
+        self.lexicon = np.unique(words.view(np.uint64))
+        self.sizes = np.concatenate([np.empty((0, PARTS), np.uint8), *map(_sizes, np.array_split(self.lexicon, len(words) // 1000 + 1))])
 
     def of(self, text: bytes | None) -> np.ndarray:
         """Hashes of each lexicon part's words in the text, larger parts first; 0 where there are none.
 
         For a text without words of the lexicon, all its words count instead.
         """
-        words = [*map(self.codes.__getitem__, set((text or b"").lower().split()))]
-        known = np.array(sorted(self.lexicon.intersection(words) or words), np.uint64)
-        hashes = np.zeros((SIZES, PARTS), np.uint64)
-        if len(known):
-            # A word is in part k of size s if its k-th draw ends in s zero bits at least.
-            draws = mixed(known[:, None] + np.arange(1, PARTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            zeros = np.minimum(np.bitwise_count(~draws & (draws - np.uint64(1))), SIZES - 1).astype(np.int64)
-            value = np.broadcast_to(mixed(known)[:, None], draws.shape)
-            np.add.at(hashes.reshape(-1), (zeros * PARTS + np.arange(PARTS)).ravel(), value.ravel())
-            hashes = np.cumsum(hashes[::-1], axis=0, dtype=np.uint64)[::-1]
+        words = _codes(set((text or b"").lower().split()))
+        places = np.searchsorted(self.lexicon[:-1], words)
+        places = places[self.lexicon[places] == words] if len(self.lexicon) else places[:0]
+        known, sizes = (self.lexicon[places], self.sizes[places]) if len(places) else (words, _sizes(words))
+        hashes = np.zeros(SIZES * PARTS, np.uint64)
+        np.add.at(hashes, (sizes * np.int64(PARTS) + np.arange(PARTS)).ravel(), np.repeat(mixed(known), PARTS))
+        hashes = np.cumsum(hashes.reshape(SIZES, PARTS)[::-1], axis=0, dtype=np.uint64)[::-1]
         return np.where(hashes == 0, 0, mixed(hashes) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
 
 

@@ -289,6 +289,14 @@ def test_fingerprints_of_texts_without_lexicon_words_stay_near(spark):
     assert 0.7 < fingerprints.likeness(one, other) < 1
 
 
+def test_parts_of_lexicon_words_are_drawn_once(monkeypatch):
+    words = fingerprints._codes([b"one", b"two", b"three"])
+    known, other = fingerprints.Fingerprints(words.view(np.int64)), fingerprints.Fingerprints(np.empty(0, np.int64))
+    want = other.of(b"one three")
+    monkeypatch.setattr(fingerprints, "_sizes", None)
+    assert np.array_equal(known.of(b"Three four one  one five"), want) and want.any()
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none, ranks = docs.limit(0), _tokenizer_file("byte_bpe_50k.tiktoken")
     results = [
